@@ -131,7 +131,7 @@ def warn_metric_gaps(gaps: DataFrame, scenario: str = GAP_SCENARIO, limit: int =
     names = [r["nom_dep"] for r in gaps.select("nom_dep").orderBy("nom_dep").limit(limit).collect()]
     if names:
         log.warning(
-            "%s silver climate lacks maximum temperature for %d+ department(s): %s; their heat, "
+            "%s silver climate lacks maximum temperature for department(s) (%d listed): %s; their heat, "
             "freeze, rain and dry-spell features will be zero",
             scenario, len(names), ", ".join(names),
         )
