@@ -47,7 +47,10 @@ def top_k_uplift(forecasts: DataFrame, k: int = TOP_K_DEPARTMENTS) -> DataFrame:
         F.avg("_mean").alias("best_mean")
     )
     overall = means.groupBy("scenario").agg(F.avg("_mean").alias("avg_mean"), F.count(F.lit(1)).alias("n_departments"))
-    return best.join(overall, "scenario").select("scenario", "best_mean", "avg_mean", "n_departments")
+    joined = best.join(overall, "scenario")
+    # with k or fewer departments the best set is every department: reuse the same mean exactly
+    best_mean = F.when(F.col("n_departments") <= k, F.col("avg_mean")).otherwise(F.col("best_mean"))
+    return joined.select("scenario", best_mean.alias("best_mean"), "avg_mean", "n_departments")
 
 
 def financial_impact(uplift: DataFrame, baselines: DataFrame, price: float = PRICE_PER_TONNE) -> DataFrame:
