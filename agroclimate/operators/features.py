@@ -108,6 +108,18 @@ def dry_spells(silver: DataFrame, dry_below: float = DRY_DAY_BELOW, min_days: in
     return runs.groupBy(*YEAR_KEY).agg(*_dry_aggs(min_days))
 
 
+def dry_spell_runs(silver: DataFrame, min_days: int = MIN_DRY_SPELL_DAYS, dry_below: float = DRY_DAY_BELOW) -> DataFrame:
+    """Every dry run piece of at least ``min_days`` rows (cut at year end) with its first and last day."""
+    order = Window.partitionBy(*YEAR_KEY).orderBy("time", "code_dep")
+    runs = silver.withColumn("_run", dry_run_length(dry_below=dry_below)).withColumn("_rn", F.row_number().over(order))
+    # rows of one run share the position of the last non-dry row before it
+    dry = runs.filter(F.col("_run") > 0).withColumn("_start", F.col("_rn") - F.col("_run"))
+    pieces = dry.groupBy(*YEAR_KEY, "_start").agg(
+        F.min("time").alias("first_day"), F.max("time").alias("last_day"), F.count(F.lit(1)).alias("days")
+    )
+    return pieces.filter(F.col("days") >= min_days).select("scenario", "nom_dep", "year", "first_day", "last_day", "days")
+
+
 def extreme_days(
     silver: DataFrame,
     freeze: float = FREEZE_BELOW_K,

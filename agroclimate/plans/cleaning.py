@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agroclimate.operators import cleaning as cl
+from agroclimate.session import scoped_dir
 from agroclimate.sources import tables
+from agroclimate.sources.sinks import write_table
 
 
 def coerce_yield_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -23,16 +25,30 @@ def restrict_yield_to_climate(spark: SparkSession, root: str) -> DataFrame:
     return cl.restrict_to_climate(recover_yield(spark, root), tables.climate(spark, root))
 
 
-def clean_yield_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver yield rows."""
+def silver_yield_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Silver yield rows, lazily (for queries that build on them)."""
     return cl.clean_yield_silver(restrict_yield_to_climate(spark, root))
 
 
-def climate_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver climate rows: one per scenario, department, code and day, three metric columns."""
+def silver_climate_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Silver climate rows, lazily: one per scenario, department, code and day."""
     return cl.climate_silver(tables.climate(spark, root))
 
 
+def clean_yield_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver yield table and return it."""
+    path = write_table(silver_yield_frame(spark, root), f"{scoped_dir(spark, 'silver_yield', root)}/yield")
+    return spark.read.parquet(path)
+
+
+def climate_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver climate table partitioned by scenario and return it."""
+    path = write_table(
+        silver_climate_frame(spark, root), f"{scoped_dir(spark, 'silver_climate', root)}/climate", partition_by=["scenario"]
+    )
+    return spark.read.parquet(path).select(*cl.SILVER_COLUMNS)
+
+
 def scenario_metric_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Departments whose ssp2_4_5 silver climate lacks maximum temperature on some day."""
-    return cl.scenario_metric_gaps(climate_silver(spark, root))
+    return cl.scenario_metric_gaps(silver_climate_frame(spark, root))

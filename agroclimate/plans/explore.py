@@ -10,7 +10,8 @@ from agroclimate.functions.numbers import parse_integral, parse_number, strip_sp
 from agroclimate.operators import features as ft
 from agroclimate.operators import stats as st
 from agroclimate.operators import reporting as rp
-from agroclimate.plans.cleaning import clean_yield_silver, coerce_yield_numbers
+from agroclimate.plans.cleaning import coerce_yield_numbers
+from agroclimate.plans.cleaning import silver_yield_frame
 from agroclimate.sources import loaders, tables
 
 STRATEGY_COLUMNS = ("tmean_mean", "tmean_max", "tmax_mean", "tmax_max", "precip_mean", "precip_max")
@@ -38,7 +39,7 @@ def national_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_model_table(spark: SparkSession, root: str) -> DataFrame:
     """Silver yields (trimmed names) left-joined to yearly metric means and maxima."""
-    silver = clean_yield_silver(spark, root).withColumn("nom_dep", strip_space(F.col("nom_dep")))
+    silver = silver_yield_frame(spark, root).withColumn("nom_dep", strip_space(F.col("nom_dep")))
     wide = ft.annual_metric_wide(tables.climate(spark, root))
     j = silver.select("nom_dep", "year", "yield").join(wide, ["nom_dep", "year"], "left")
     complete = F.col("yield").isNotNull()

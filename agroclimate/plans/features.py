@@ -5,32 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agroclimate.operators import features as ft
-from agroclimate.plans.cleaning import clean_yield_silver, climate_silver
+from agroclimate.plans.cleaning import silver_climate_frame, silver_yield_frame
 from agroclimate.sources import tables
 
 
 def dry_spells(spark: SparkSession, root: str) -> DataFrame:
-    return ft.dry_spells(climate_silver(spark, root))
+    return ft.dry_spells(silver_climate_frame(spark, root))
+
+
+def dry_spell_runs(spark: SparkSession, root: str) -> DataFrame:
+    return ft.dry_spell_runs(silver_climate_frame(spark, root))
 
 
 def extreme_days(spark: SparkSession, root: str) -> DataFrame:
-    return ft.extreme_days(climate_silver(spark, root))
+    return ft.extreme_days(silver_climate_frame(spark, root))
 
 
 def winter_precip(spark: SparkSession, root: str) -> DataFrame:
-    return ft.winter_precip(climate_silver(spark, root))
+    return ft.winter_precip(silver_climate_frame(spark, root))
 
 
 def seasonal_stats(spark: SparkSession, root: str) -> DataFrame:
-    return ft.seasonal_stats(climate_silver(spark, root))
+    return ft.seasonal_stats(silver_climate_frame(spark, root))
 
 
 def gold_features(spark: SparkSession, root: str) -> DataFrame:
-    return ft.gold_features(climate_silver(spark, root))
+    return ft.gold_features(silver_climate_frame(spark, root))
 
 
 def training_split(spark: SparkSession, root: str) -> DataFrame:
-    return ft.training_split(clean_yield_silver(spark, root), gold_features(spark, root))
+    return ft.training_split(silver_yield_frame(spark, root), gold_features(spark, root))
 
 
 def annual_metric_wide(spark: SparkSession, root: str) -> DataFrame:

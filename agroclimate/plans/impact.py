@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agroclimate.operators import impact as im
-from agroclimate.plans.cleaning import clean_yield_silver
+from agroclimate.plans.cleaning import silver_yield_frame
 from agroclimate.sources import tables
 
 
 def area_baselines(spark: SparkSession, root: str) -> DataFrame:
-    return im.area_baselines(clean_yield_silver(spark, root))
+    return im.area_baselines(silver_yield_frame(spark, root))
 
 
 def top_k_uplift(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +22,7 @@ def financial_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_change(spark: SparkSession, root: str) -> DataFrame:
-    return im.period_change(clean_yield_silver(spark, root), tables.forecasts(spark, root))
+    return im.period_change(silver_yield_frame(spark, root), tables.forecasts(spark, root))
 
 
 def vulnerability(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +30,7 @@ def vulnerability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_use(spark: SparkSession, root: str) -> DataFrame:
-    return im.land_use(period_change(spark, root), clean_yield_silver(spark, root))
+    return im.land_use(period_change(spark, root), silver_yield_frame(spark, root))
 
 
 def carbon_cost(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ run a job on the raw tables of ``root`` and write under the session's shared out
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.ml import PipelineModel
@@ -21,20 +20,15 @@ from agroclimate.operators import features as ft
 from agroclimate.operators import impact as im
 from agroclimate.operators import modeling as md
 from agroclimate.operators.common import attach_scalars, stack
-from agroclimate.session import job_dir
+from agroclimate.session import scoped_dir
 from agroclimate.sources import tables
 from agroclimate.sources.sinks import export_delimited, write_table
 
 log = logging.getLogger(__name__)
 
 
-def _scope(root: str) -> str:
-    """Short stable tag of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(root.encode()).hexdigest()[:10]
-
-
 def out_dir(spark: SparkSession, job: str, root: str) -> str:
-    return f"{job_dir(spark, job)}/{_scope(root)}"
+    return scoped_dir(spark, job, root)
 
 
 # ---------------------------------------------------------------- bronze → silver
@@ -277,9 +271,9 @@ def notebook_holdout_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impact_report_query(spark: SparkSession, root: str) -> DataFrame:
-    from agroclimate.plans.cleaning import clean_yield_silver
+    from agroclimate.plans.cleaning import silver_yield_frame
 
-    return impact_report(clean_yield_silver(spark, root), tables.forecasts(spark, root))
+    return impact_report(silver_yield_frame(spark, root), tables.forecasts(spark, root))
 
 
 def validate_bronze_inputs(spark: SparkSession, root: str) -> DataFrame:

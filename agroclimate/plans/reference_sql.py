@@ -111,6 +111,21 @@ SELECT k.scenario, k.nom_dep, k.year,
 FROM keys k LEFT JOIN runs r USING (scenario, nom_dep, year)
 GROUP BY ALL"""
 
+DRY_SPELL_RUNS = f"""
+WITH s AS ({CLIMATE_SILVER}),
+o AS (
+  SELECT scenario, nom_dep, year, time, coalesce(precip < 0.1, false) AS dry,
+         row_number() OVER (PARTITION BY scenario, nom_dep, year ORDER BY time) AS rn
+  FROM s
+),
+d AS (
+  SELECT scenario, nom_dep, year, time,
+         rn - row_number() OVER (PARTITION BY scenario, nom_dep, year ORDER BY time) AS island
+  FROM o WHERE dry
+)
+SELECT scenario, nom_dep, year, min(time) AS first_day, max(time) AS last_day, CAST(count(*) AS BIGINT) AS days
+FROM d GROUP BY scenario, nom_dep, year, island HAVING count(*) >= 7"""
+
 EXTREME_DAYS = f"""
 WITH s AS ({CLIMATE_SILVER})
 SELECT scenario, nom_dep, year,
@@ -644,6 +659,7 @@ SELECTED = {
     "scenario_metric_gaps": SCENARIO_METRIC_GAPS,
     "dry_spells": DRY_SPELLS,
     "extreme_days": EXTREME_DAYS,
+    "dry_spell_runs": DRY_SPELL_RUNS,
     "winter_precip": WINTER_PRECIP,
     "seasonal_stats": SEASONAL_STATS,
     "gold_features": GOLD_FEATURES,
@@ -700,4 +716,5 @@ SELECTED = {
     "stream_climate_silver": CLIMATE_SILVER,
     "stream_gold_features": GOLD_FEATURES,
     "stream_value_quality": VALUE_QUALITY,
+    "stream_dry_spell_runs": DRY_SPELL_RUNS,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,3 +71,8 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` (used for stream checkpoints and deliveries)."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def scoped_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Output folder of ``job`` for one input folder; outputs of different inputs never mix."""
+    return f"{job_dir(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:10]}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclimate.config import METRIC_COLUMNS
@@ -180,19 +180,7 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, touched:
     replace_rows(spark, gold_path, gold, affected, YEAR_KEYS, GOLD_COLUMNS)
 
 
-def dry_spell_runs(silver: DataFrame, min_days: int = ft.MIN_DRY_SPELL_DAYS, dry_below: float = ft.DRY_DAY_BELOW) -> DataFrame:
-    """Every dry run piece of at least ``min_days`` rows (cut at year end) with its first and last day."""
-    order = Window.partitionBy(*YEAR_KEYS).orderBy("time", "code_dep")
-    runs = silver.withColumn("_run", ft.dry_run_length(dry_below=dry_below)).withColumn("_rn", F.row_number().over(order))
-    # rows of one run share the position of the last non-dry row before it
-    dry = runs.filter(F.col("_run") > 0).withColumn("_start", F.col("_rn") - F.col("_run"))
-    pieces = dry.groupBy(*YEAR_KEYS, "_start").agg(
-        F.min("time").alias("first_day"), F.max("time").alias("last_day"), F.count(F.lit(1)).alias("days")
-    )
-    return pieces.filter(F.col("days") >= min_days).select(*RUN_COLUMNS)
-
-
 def refresh_runs(spark: SparkSession, silver_path: str, runs_path: str, touched: DataFrame) -> None:
     """Recompute the dry-spell pieces of the touched department-years (runs never cross a year)."""
     rows = silver_for(spark, silver_path, touched)
-    replace_rows(spark, runs_path, dry_spell_runs(rows), touched, YEAR_KEYS, RUN_COLUMNS)
+    replace_rows(spark, runs_path, ft.dry_spell_runs(rows), touched, YEAR_KEYS, RUN_COLUMNS)

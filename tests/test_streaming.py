@@ -10,7 +10,6 @@ from agroclimate.operators import quality as q
 from agroclimate.sources import tables
 from agroclimate.streaming import deliveries
 from agroclimate.streaming import jobs as sj
-from agroclimate.streaming.incremental import dry_spell_runs
 
 
 def rounded(df):
@@ -45,7 +44,7 @@ def test_stream_restart_with_late_rows_equals_batch(spark, sf001, tmp_path):
     silver = cl.climate_silver(all_rows)
     same(sj.read_layer(spark, target, "silver"), silver)
     same(sj.read_layer(spark, target, "gold"), ft.gold_features(silver))
-    same(sj.read_layer(spark, target, "runs"), dry_spell_runs(silver))
+    same(sj.read_layer(spark, target, "runs"), ft.dry_spell_runs(silver))
     assert first_gold > 0
 
 
@@ -58,7 +57,7 @@ def test_stream_value_quality_counts_repeats(spark, sf001, tmp_path):
 
 def test_runs_agree_with_dry_spell_counts(spark, sf001):
     silver = cl.climate_silver(tables.climate(spark, sf001))
-    runs = dry_spell_runs(silver).groupBy("scenario", "nom_dep", "year").agg(F.count(F.lit(1)).alias("n"))
+    runs = ft.dry_spell_runs(silver).groupBy("scenario", "nom_dep", "year").agg(F.count(F.lit(1)).alias("n"))
     counts = ft.dry_spells(silver).filter("dry_periods_count > 0")
     j = counts.join(runs, ["scenario", "nom_dep", "year"], "full")
     assert j.filter(~F.col("n").eqNullSafe(F.col("dry_periods_count"))).count() == 0

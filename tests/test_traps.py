@@ -144,7 +144,7 @@ def test_season_with_one_null_rain_row(spark):
 def test_gold_equals_families_joined(spark, sf001):
     from agroclimate.plans import cleaning as pc
 
-    s = pc.climate_silver(spark, sf001)
+    s = pc.silver_climate_frame(spark, sf001)
     fused = ft.gold_features(s)
     parts = (
         ft.dry_spells(s).join(ft.extreme_days(s), ["scenario", "nom_dep", "year"])
