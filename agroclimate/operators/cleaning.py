@@ -47,25 +47,32 @@ def recover_yield(typed: DataFrame, target: str = "yield", num: str = "productio
     )
 
 
+def historical_keys(climate: DataFrame) -> DataFrame:
+    """Distinct (nom_dep, year) of the historical climate rows: one scan, partially aggregated."""
+    return climate.filter(F.col("scenario") == HISTORICAL).select("nom_dep", "year").distinct()
+
+
 def historical_names(climate: DataFrame, trim: bool = False) -> DataFrame:
     """Distinct department names of the historical climate rows, as ``nom_dep``."""
     name = strip_space(F.col("nom_dep")) if trim else F.col("nom_dep")
-    return climate.filter(F.col("scenario") == HISTORICAL).select(name.alias("nom_dep")).distinct()
+    return historical_keys(climate).select(name.alias("nom_dep")).distinct()
 
 
 def historical_years(climate: DataFrame) -> DataFrame:
     """Distinct years of the historical climate rows, as ``year``."""
-    return climate.filter(F.col("scenario") == HISTORICAL).select("year").distinct()
+    return historical_keys(climate).select("year").distinct()
 
 
 def restrict_to_climate(rows: DataFrame, climate: DataFrame, trim_keys: bool = False) -> DataFrame:
     """Keep rows whose trimmed name and, separately, whose year occur in historical climate.
 
     The name is trimmed for the membership test only; kept rows keep the stored name unless
-    ``trim_keys`` is set. Both tests are semi joins against small distinct-key tables.
+    ``trim_keys`` is set. Both tests are semi joins against small distinct-key tables derived
+    from one distinct (name, year) aggregate of the feed, so the feed is scanned once.
     """
-    names = historical_names(climate).withColumnRenamed("nom_dep", "_name")
-    years = historical_years(climate).withColumnRenamed("year", "_year")
+    keys = historical_keys(climate)
+    names = keys.select(F.col("nom_dep").alias("_name")).distinct()
+    years = keys.select(F.col("year").alias("_year")).distinct()
     kept = rows.join(names, strip_space(F.col("department")) == F.col("_name"), "left_semi")
     kept = kept.join(years, F.col("year") == F.col("_year"), "left_semi")
     if trim_keys:

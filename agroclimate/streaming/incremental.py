@@ -88,10 +88,15 @@ def _touched_filter(df: DataFrame, parts: DataFrame) -> DataFrame:
     return pruned.join(parts.select(*PARTITIONS).distinct(), list(PARTITIONS), "left_semi")
 
 
-def read_touched(spark: SparkSession, path: str, parts: DataFrame) -> DataFrame | None:
+def read_touched(spark: SparkSession, path: str, parts: DataFrame, schema=None) -> DataFrame | None:
+    """Rows of the touched partitions of the table at ``path``; None if there is no table yet.
+
+    ``schema`` lets an empty table (written from an empty batch) be read back.
+    """
     if not table_exists(spark, path):
         return None
-    return _touched_filter(spark.read.parquet(path), parts)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return _touched_filter(reader.parquet(path), parts)
 
 
 def replace_rows(
@@ -109,12 +114,13 @@ def replace_rows(
     """
     new_rows = new_rows.select(*columns)
     parts = replace_keys.select(*PARTITIONS).unionByName(new_rows.select(*PARTITIONS)).distinct()
-    existing = read_touched(spark, path, parts)
+    existing = read_touched(spark, path, parts, new_rows.schema)
     if existing is None:
-        merged = new_rows
-    else:
-        kept = existing.select(*columns).join(replace_keys.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.unionByName(new_rows)
+        # first write: nothing is read back from the target, so no lineage needs cutting
+        new_rows.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+        return
+    kept = existing.select(*columns).join(replace_keys.select(*keys).distinct(), list(keys), "left_anti")
+    merged = kept.unionByName(new_rows)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     (
@@ -147,7 +153,7 @@ def merge_delivery(spark: SparkSession, path: str, delivery: DataFrame) -> DataF
     the merged table equals cleaning all deliveries together.
     """
     delta = partial_sums(delivery).checkpoint(eager=True)
-    existing = read_touched(spark, path, delta.select(*PARTITIONS).distinct())
+    existing = read_touched(spark, path, delta.select(*PARTITIONS).distinct(), finalize(delta).select(*SILVER_STATE_COLUMNS).schema)
     if existing is None:
         combined = delta
     else:
@@ -167,20 +173,26 @@ def silver_for(spark: SparkSession, silver_path: str, year_keys: DataFrame) -> D
     return rows.join(year_keys.distinct(), list(YEAR_KEYS), "left_semi")
 
 
-def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, touched: DataFrame) -> None:
+def refresh_gold(
+    spark: SparkSession, silver_path: str, gold_path: str, touched: DataFrame, silver_rows: DataFrame | None = None
+) -> None:
     """Recompute gold rows whose inputs changed: the touched years and the years after them.
 
     A year's winter total reads the previous autumn, so a change in year Y also refreshes Y+1;
-    computing Y+1 needs Y's rows, which are read along.
+    computing Y+1 needs Y's rows, which are read along. ``silver_rows`` may hand over rows that
+    are already complete for those years (the first load of an empty table).
     """
     affected = touched.unionByName(_shift(touched, 1)).distinct()
-    needed = affected.unionByName(_shift(affected, -1)).distinct()
-    rows = silver_for(spark, silver_path, needed)
-    gold = ft.gold_features(rows).join(affected, list(YEAR_KEYS), "left_semi")
+    if silver_rows is None:
+        needed = affected.unionByName(_shift(affected, -1)).distinct()
+        silver_rows = silver_for(spark, silver_path, needed)
+    gold = ft.gold_features(silver_rows).join(affected, list(YEAR_KEYS), "left_semi")
     replace_rows(spark, gold_path, gold, affected, YEAR_KEYS, GOLD_COLUMNS)
 
 
-def refresh_runs(spark: SparkSession, silver_path: str, runs_path: str, touched: DataFrame) -> None:
+def refresh_runs(
+    spark: SparkSession, silver_path: str, runs_path: str, touched: DataFrame, silver_rows: DataFrame | None = None
+) -> None:
     """Recompute the dry-spell pieces of the touched department-years (runs never cross a year)."""
-    rows = silver_for(spark, silver_path, touched)
+    rows = silver_rows if silver_rows is not None else silver_for(spark, silver_path, touched)
     replace_rows(spark, runs_path, ft.dry_spell_runs(rows), touched, YEAR_KEYS, RUN_COLUMNS)

@@ -65,11 +65,14 @@ def run_climate_layers(
         touched = updated.select(*inc.YEAR_KEYS).distinct().checkpoint(eager=True)
         if touched.isEmpty():
             return
+        first_load = not inc.table_exists(spark, silver_path)
         inc.upsert_silver(spark, silver_path, updated)
+        # on the first load the batch holds every silver row, so features need not re-read them
+        rows = updated.select(*inc.SILVER_COLUMNS) if first_load else None
         if "gold" in layers:
-            inc.refresh_gold(spark, silver_path, gold_path, touched)
+            inc.refresh_gold(spark, silver_path, gold_path, touched, rows)
         if "runs" in layers:
-            inc.refresh_runs(spark, silver_path, runs_path, touched)
+            inc.refresh_runs(spark, silver_path, runs_path, touched, rows)
 
     from agroclimate.session import ensure_checkpoint_dir
 
