@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,18 +62,23 @@ def run_climate_layers(
     partials = inc.partial_sums(climate_stream(spark, source, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updated = inc.finalize(batch).checkpoint(eager=True)
-        touched = updated.select(*inc.YEAR_KEYS).distinct().checkpoint(eager=True)
-        if touched.isEmpty():
-            return
-        first_load = not inc.table_exists(spark, silver_path)
-        inc.upsert_silver(spark, silver_path, updated)
-        # on the first load the batch holds every silver row, so features need not re-read them
-        rows = updated.select(*inc.SILVER_COLUMNS) if first_load else None
-        if "gold" in layers:
-            inc.refresh_gold(spark, silver_path, gold_path, touched, rows)
-        if "runs" in layers:
-            inc.refresh_runs(spark, silver_path, runs_path, touched, rows)
+        # persisted once so the stateful part of the batch is not recomputed for every use
+        updated = inc.finalize(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = updated.select(*inc.YEAR_KEYS).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if touched.isEmpty():
+                return
+            first_load = not inc.table_exists(spark, silver_path)
+            inc.upsert_silver(spark, silver_path, updated)
+            # on the first load the batch holds every silver row, so features need not re-read them
+            rows = updated.select(*inc.SILVER_COLUMNS) if first_load else None
+            if "gold" in layers:
+                inc.refresh_gold(spark, silver_path, gold_path, touched, rows)
+            if "runs" in layers:
+                inc.refresh_runs(spark, silver_path, runs_path, touched, rows)
+        finally:
+            touched.unpersist()
+            updated.unpersist()
 
     from agroclimate.session import ensure_checkpoint_dir
 
