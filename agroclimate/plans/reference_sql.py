@@ -718,3 +718,298 @@ SELECTED = {
     "stream_value_quality": VALUE_QUALITY,
     "stream_dry_spell_runs": DRY_SPELL_RUNS,
 }
+
+
+# ---------------------------------------------------------------- names and dashboard
+
+
+def _squeeze(t: str) -> str:
+    return _trim(f"regexp_replace({t}, '\\s+', ' ', 'g')")
+
+
+def _dashboard(col: str) -> str:
+    t = f"lower(strip_accents({_trim(f'coalesce({col}, {chr(39)}{chr(39)})')}))"
+    t = _squeeze(f"regexp_replace({t}, '[_\\-''‘’]', ' ', 'g')")
+    t = f"replace(replace({t}, 'sainte ', 'ste '), 'saint ', 'st ')"
+    return f"(CASE WHEN {t} IN ('seine seineoise', 'seine et oise') THEN 'yvelines' ELSE {t} END)"
+
+
+def _map(col: str) -> str:
+    t = f"lower(strip_accents({_trim(col)}))"
+    t = _squeeze(f"regexp_replace(replace({t}, '’', ''''), '[_\\-]', ' ', 'g')")
+    return (
+        f"(CASE {t} WHEN 'cotes d armor' THEN 'cotes d''armor' WHEN 'cote d or' THEN 'cote d''or' "
+        f"WHEN 'corse du sud' THEN 'corse-du-sud' WHEN 'haute corse' THEN 'haute-corse' ELSE {t} END)"
+    )
+
+
+def _simple(col: str) -> str:
+    return _trim(f"regexp_replace(lower({col}), '[_\\-'']', ' ', 'g')")
+
+
+NORMALIZE_NAMES = f"""
+WITH n AS (
+  SELECT department AS name FROM yield_history UNION SELECT nom_dep FROM climate_daily
+  UNION SELECT nom_dep FROM yield_forecasts UNION SELECT properties.nom FROM department_shapes
+)
+SELECT name, 'dashboard' AS profile, {_dashboard('name')} AS normalized FROM n WHERE name IS NOT NULL
+UNION ALL SELECT name, 'map', {_map('name')} FROM n WHERE name IS NOT NULL
+UNION ALL SELECT name, 'simple', {_simple('name')} FROM n WHERE name IS NOT NULL"""
+
+NAME_LOOKUP = f"""
+WITH f AS (SELECT feature_index, properties.nom AS name, {_dashboard('properties.nom')} AS k
+           FROM department_shapes WHERE properties.nom IS NOT NULL)
+SELECT k AS name_key, arg_max(name, feature_index) AS official_name, CAST(count(DISTINCT name) AS BIGINT) AS n_names,
+       count(DISTINCT name) > 1 AS collision
+FROM f GROUP BY k"""
+
+ALIGN_NAMES = f"""
+WITH d AS (
+  SELECT DISTINCT 'history' AS source, department FROM ({LOAD_HISTORY})
+  UNION ALL SELECT DISTINCT 'forecast', department FROM ({LOAD_FORECASTS})
+), l AS ({NAME_LOOKUP})
+SELECT source, department, {_dashboard('department')} AS dep_norm, l.official_name AS department_geo,
+       l.official_name IS NOT NULL AS matched
+FROM d LEFT JOIN l ON l.name_key = {_dashboard('department')}"""
+
+DASHBOARD_PROJECTION = f"""
+WITH p AS ({PROJECT_GROWTH}), l AS ({NAME_LOOKUP})
+SELECT department, year, scenario, yield_pred, area_baseline, area_adj, production_pred,
+       {_dashboard('department')} AS dep_norm, l.official_name AS department_geo
+FROM p LEFT JOIN l ON l.name_key = {_dashboard('department')}"""
+
+PROJECTED_KPIS = f"""
+WITH p AS (SELECT * FROM ({DASHBOARD_PROJECTION}) WHERE production_pred IS NOT NULL AND department_geo IS NOT NULL)
+SELECT scenario, year, coalesce(sum(production_pred), 0.0) AS total_production, coalesce(sum(area_adj), 0.0) AS total_area,
+       coalesce(sum(yield_pred * area_adj), 0.0) / greatest(coalesce(sum(area_adj), 0.0), 1e-9) AS weighted_yield
+FROM p GROUP BY scenario, year"""
+
+YEAR_SLICE = f"""
+WITH p AS ({DASHBOARD_PROJECTION})
+SELECT department_geo, department, production_pred AS value FROM p
+WHERE scenario = (SELECT min(scenario) FROM p) AND year = (SELECT min(year) FROM p)
+  AND production_pred IS NOT NULL AND department_geo IS NOT NULL"""
+
+DIMENSION_DOMAIN = f"""
+WITH h AS ({LOAD_HISTORY}), f AS ({LOAD_FORECASTS})
+SELECT 'history_year' AS dimension, CAST(min(year) AS VARCHAR) AS min_value, CAST(max(year) AS VARCHAR) AS max_value,
+       CAST(NULL AS VARCHAR[]) AS "values" FROM h
+UNION ALL SELECT 'forecast_year', CAST(min(year) AS VARCHAR), CAST(max(year) AS VARCHAR), NULL FROM f
+UNION ALL SELECT 'history_department', min(department), max(department), list_sort(list_distinct(list(department))) FROM h
+UNION ALL SELECT 'forecast_scenario', min(scenario), max(scenario), list_sort(list_distinct(list(scenario))) FROM f"""
+
+REGION_YEAR_VALUES = f"""
+WITH t AS (SELECT * FROM ({TYPED_YIELDS}) WHERE year = 2014 AND department IS NOT NULL),
+v AS (SELECT {_map('department')} AS k, avg("yield") AS value FROM t GROUP BY 1)
+SELECT s.feature_index, s.properties.nom AS nom, {_map('s.properties.nom')} AS name_key, v.value,
+       v.k IS NOT NULL AS matched
+FROM department_shapes s LEFT JOIN v ON v.k = {_map('s.properties.nom')}"""
+
+# ---------------------------------------------------------------- profiles and keys
+
+CATEGORICAL_SUMMARY = """
+WITH c AS (
+  SELECT 'climate_daily' AS t, 'scenario' AS c, scenario AS v FROM climate_daily UNION ALL
+  SELECT 'climate_daily', 'nom_dep', nom_dep FROM climate_daily UNION ALL
+  SELECT 'climate_daily', 'code_dep', code_dep FROM climate_daily UNION ALL
+  SELECT 'climate_daily', 'metric', metric FROM climate_daily UNION ALL
+  SELECT 'yield_history', 'department', department FROM yield_history
+), g AS (SELECT t, c, v, count(*) AS n FROM c GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY t, c ORDER BY n DESC, v ASC NULLS LAST) AS rk,
+             count(v) OVER (PARTITION BY t, c) AS nd FROM g)
+SELECT t AS table_name, c AS column_name, CAST(rk AS INTEGER) AS rank, v AS value, CAST(n AS BIGINT) AS n,
+       CAST(nd AS BIGINT) AS n_distinct
+FROM r WHERE rk <= 15"""
+
+DUPLICATE_ROWS_OVERVIEW = """
+SELECT 'climate_daily' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, 7 AS n_columns,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM climate_daily)) AS BIGINT) AS n_duplicate_rows
+FROM climate_daily
+UNION ALL SELECT 'yield_history', count(*), 6, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM yield_history))
+FROM yield_history
+UNION ALL SELECT 'department_shapes', count(*), 4,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM department_shapes)) FROM department_shapes
+UNION ALL SELECT 'yield_forecasts', count(*), 4,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM yield_forecasts)) FROM yield_forecasts"""
+
+UNMATCHED_KEY_PROFILE = f"""
+WITH o AS (SELECT * FROM ({KEY_OVERLAP}) WHERE status <> 'both'),
+t AS ({TYPED_YIELDS}),
+y AS (SELECT {_trim('department')} AS name, count(*) AS n_rows, count("yield") AS n_yield, avg("yield") AS yield_mean,
+             avg(area) AS area_mean, list_sort(list_distinct(list(year))) AS years FROM t GROUP BY 1),
+c AS (SELECT {_trim('nom_dep')} AS name, list_sort(list_distinct(list(year))) AS years
+      FROM climate_daily WHERE scenario = 'historical' GROUP BY 1)
+SELECT o.status, o.name,
+       CASE WHEN o.status = 'yield_only' THEN CAST(y.n_rows AS BIGINT) END AS n_rows,
+       CASE WHEN o.status = 'yield_only' THEN CAST(y.n_yield AS BIGINT) END AS n_yield,
+       CASE WHEN o.status = 'yield_only' THEN y.yield_mean END AS yield_mean,
+       CASE WHEN o.status = 'yield_only' THEN y.area_mean END AS area_mean,
+       CAST(CASE WHEN o.status = 'yield_only' THEN y.years ELSE c.years END AS INTEGER[]) AS years
+FROM o LEFT JOIN y USING (name) LEFT JOIN c USING (name)"""
+
+FUZZY_KEY_CANDIDATES = f"""
+WITH l AS (SELECT name AS yield_name, {_simple('name')} AS yn FROM ({KEY_OVERLAP}) WHERE status = 'yield_only'),
+r AS (SELECT DISTINCT {_trim('nom_dep')} AS climate_name FROM climate_daily WHERE scenario = 'historical'),
+rr AS (SELECT climate_name, {_simple('climate_name')} AS cn FROM r)
+SELECT yield_name, climate_name, CASE WHEN yn = cn THEN 'same' ELSE 'similar' END AS kind
+FROM l, rr WHERE yn = cn OR contains(yn, cn) OR contains(cn, yn)"""
+
+JOIN_LOSS_REASONS = f"""
+WITH t AS ({TYPED_YIELDS}),
+m AS (
+  SELECT nom_dep, year,
+    avg(value) FILTER (WHERE metric = 'near_surface_air_temperature' AND NOT isnan(value)) AS a,
+    avg(value) FILTER (WHERE metric = 'daily_maximum_near_surface_air_temperature' AND NOT isnan(value)) AS b,
+    avg(value) FILTER (WHERE metric = 'precipitation' AND NOT isnan(value)) AS c
+  FROM climate_daily WHERE scenario = 'historical' GROUP BY nom_dep, year
+),
+yo AS (SELECT name FROM ({KEY_OVERLAP}) WHERE status = 'yield_only'),
+lost AS (SELECT t.department, t.year FROM t LEFT JOIN m ON t.department = m.nom_dep AND t.year = m.year
+         WHERE m.a IS NULL OR m.b IS NULL OR m.c IS NULL)
+SELECT CASE WHEN {_trim('department')} IN (SELECT name FROM yo) THEN 'dept_not_in_climate'
+            WHEN NOT coalesce(year IN (SELECT year FROM climate_daily WHERE scenario = 'historical'), false)
+              THEN 'year_not_in_climate'
+            ELSE 'unknown' END AS reason,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM lost GROUP BY 1"""
+
+SCENARIO_SILVER_GAP_COUNT = f"SELECT count(DISTINCT nom_dep) FROM ({CLIMATE_SILVER}) WHERE scenario = 'ssp2_4_5' AND temp_max IS NULL"
+
+BRONZE_TO_SILVER = f"""
+WITH r AS ({RECOVER_YIELD}),
+f AS (
+  SELECT recovered,
+         coalesce({_trim('department')} IN (SELECT nom_dep FROM climate_daily WHERE scenario = 'historical'), false) AS dep,
+         coalesce(year IN (SELECT year FROM climate_daily WHERE scenario = 'historical'), false) AS yr
+  FROM r
+)
+SELECT 'read' AS step, CAST(count(*) AS BIGINT) AS rows FROM f UNION ALL
+SELECT 'recovered', count(*) FILTER (WHERE recovered) FROM f UNION ALL
+SELECT 'known_department', count(*) FILTER (WHERE dep) FROM f UNION ALL
+SELECT 'known_year', count(*) FILTER (WHERE dep AND yr) FROM f UNION ALL
+SELECT 'kept', (SELECT count(*) FROM ({CLEAN_YIELD_SILVER})) UNION ALL
+SELECT 'climate_rows', (SELECT count(*) FROM ({CLIMATE_SILVER})) UNION ALL
+SELECT 'gap_departments', ({SCENARIO_SILVER_GAP_COUNT})"""
+
+CLEANING_ORPHAN_CHECK = f"""
+WITH y AS (SELECT DISTINCT nom_dep, year FROM ({CLEAN_YIELD_SILVER})),
+c AS (SELECT DISTINCT nom_dep, year FROM ({CLIMATE_SILVER}) WHERE scenario = 'historical')
+SELECT nom_dep, year FROM y EXCEPT SELECT nom_dep, year FROM c"""
+
+VALIDATE_BRONZE_INPUTS = f"""
+WITH y AS (
+  SELECT unnamed_0,
+    CASE WHEN department IS NULL THEN 'null_department'
+         WHEN {_int('year')} IS NULL THEN 'bad_year'
+         WHEN (coalesce({_trim('CAST("yield" AS VARCHAR)')}, '') NOT IN ('', 'NA', 'nan') AND {_num('"yield"')} IS NULL)
+           OR (coalesce({_trim('CAST(area AS VARCHAR)')}, '') NOT IN ('', 'NA', 'nan') AND {_num('area')} IS NULL)
+           OR (coalesce({_trim('CAST(production AS VARCHAR)')}, '') NOT IN ('', 'NA', 'nan') AND {_num('production')} IS NULL)
+           THEN 'bad_number' END AS reason
+  FROM yield_history
+)
+SELECT 'yield_history' AS source, unnamed_0 AS row_ref, reason FROM y WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'climate_daily', CAST(NULL AS BIGINT),
+       CASE WHEN metric NOT IN ('near_surface_air_temperature', 'daily_maximum_near_surface_air_temperature', 'precipitation')
+            THEN 'unknown_metric' ELSE 'year_mismatch' END
+FROM climate_daily
+WHERE metric NOT IN ('near_surface_air_temperature', 'daily_maximum_near_surface_air_temperature', 'precipitation')
+   OR year <> year(time)"""
+
+# ---------------------------------------------------------------- statistics and model inputs
+
+MODEL_TABLE = f"""
+WITH y AS (
+  SELECT department AS nom_dep, {_int('year')} AS year, {_num('"yield"')} AS "yield" FROM yield_history
+), k AS (SELECT * FROM y WHERE nom_dep IS NOT NULL AND year IS NOT NULL AND "yield" IS NOT NULL),
+p AS ({POOLED_ANNUAL_FEATURES})
+SELECT k.nom_dep, k.year, k."yield", temp_mean, temp_std, temp_max, temp_growing_mean, temp_growing_max,
+       precip_total, precip_growing_total
+FROM k LEFT JOIN p USING (nom_dep, year)"""
+
+_POOLED = ("temp_mean", "temp_std", "temp_max", "temp_growing_mean", "temp_growing_max", "precip_total", "precip_growing_total")
+
+
+def _corr(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND stddev_pop({a}) FILTER (WHERE {both}) > 0 "
+        f"AND stddev_pop({b}) FILTER (WHERE {both}) > 0 THEN corr({a}, {b}) FILTER (WHERE {both}) END"
+    )
+
+
+TARGET_CORRELATIONS = f"""
+WITH m AS ({MODEL_TABLE}),
+c AS (
+  {' UNION ALL '.join(
+      f"SELECT '{c}' AS column_name, {_corr(f'CAST({c} AS DOUBLE)', 'm.yield')} AS r, "
+      f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND m.yield IS NOT NULL) AS BIGINT) AS n FROM m"
+      for c in ('year',) + _POOLED)}
+)
+SELECT column_name, r, n, CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, column_name) AS INTEGER) AS rank FROM c"""
+
+_STRAT = ("yield", "tmean_mean", "tmean_max", "tmax_mean", "tmax_max", "precip_mean", "precip_max")
+_PAIRS = [(a, b) for i, a in enumerate(sorted(_STRAT)) for b in sorted(_STRAT)[i + 1:]]
+
+CORRELATION_PAIRS = f"""
+WITH s AS (SELECT * FROM ({STRATEGY_MODEL_TABLE}) WHERE complete),
+c AS ({' UNION ALL '.join(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {_corr(f's.{a}', f's.{b}')} AS r FROM s" for a, b in _PAIRS)})
+SELECT col_a, col_b, r FROM c WHERE abs(r) > 0.7"""
+
+REGION_SUMMARY = f"""
+WITH s AS (SELECT * FROM ({STRATEGY_MODEL_TABLE}) WHERE complete),
+c AS (SELECT DISTINCT nom_dep, code_dep FROM climate_daily WHERE scenario = 'historical'),
+j AS (SELECT s.*, c.code_dep FROM s LEFT JOIN c USING (nom_dep))
+SELECT CASE WHEN coalesce(TRY_CAST(code_dep AS INTEGER) < 40, false) THEN 'North/Center' ELSE 'South' END AS region,
+       CAST(count(*) AS BIGINT) AS n_rows, avg("yield") AS mean_yield, avg(tmax_mean - 273.15) AS mean_temp_c
+FROM j GROUP BY 1"""
+
+ENCODE_DEPARTMENTS = f"""
+WITH t AS (SELECT DISTINCT nom_dep FROM ({TRAINING_SPLIT}))
+SELECT nom_dep, CAST(row_number() OVER (ORDER BY nom_dep) - 1 AS INTEGER) AS dep_code FROM t"""
+
+IMPUTE_FEATURES = f"""
+WITH t AS (SELECT * FROM ({MODEL_TABLE}) WHERE year <= 2012)
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, CAST(quantile_cont(CAST({c} AS DOUBLE), 0.5) AS DOUBLE) AS fill_number, "
+    f"CAST(NULL AS VARCHAR) AS fill_text FROM t"
+    for c in ('year',) + _POOLED)}
+UNION ALL SELECT 'nom_dep', NULL,
+  (SELECT nom_dep FROM t WHERE nom_dep IS NOT NULL GROUP BY nom_dep ORDER BY count(*) DESC, nom_dep LIMIT 1)"""
+
+ONE_HOT_DEPARTMENTS = f"""
+WITH m AS ({MODEL_TABLE}),
+c AS (SELECT nom_dep, CAST(row_number() OVER (ORDER BY nom_dep) - 1 AS INTEGER) AS hot_index
+      FROM (SELECT DISTINCT nom_dep FROM m WHERE year <= 2012 AND nom_dep IS NOT NULL))
+SELECT m.nom_dep, m.year, c.hot_index, CAST((SELECT count(*) FROM c) AS INTEGER) AS width
+FROM m LEFT JOIN c USING (nom_dep)"""
+
+SELECTED.update({
+    "normalize_names": NORMALIZE_NAMES,
+    "name_lookup": NAME_LOOKUP,
+    "align_names": ALIGN_NAMES,
+    "dashboard_projection": DASHBOARD_PROJECTION,
+    "projected_kpis": PROJECTED_KPIS,
+    "year_slice": YEAR_SLICE,
+    "dimension_domain": DIMENSION_DOMAIN,
+    "region_year_values": REGION_YEAR_VALUES,
+    "categorical_summary": CATEGORICAL_SUMMARY,
+    "duplicate_rows_overview": DUPLICATE_ROWS_OVERVIEW,
+    "unmatched_key_profile": UNMATCHED_KEY_PROFILE,
+    "fuzzy_key_candidates": FUZZY_KEY_CANDIDATES,
+    "join_loss_reasons": JOIN_LOSS_REASONS,
+    "bronze_to_silver": BRONZE_TO_SILVER,
+    "silver_to_gold": GOLD_FEATURES,
+    "cleaning_orphan_check": CLEANING_ORPHAN_CHECK,
+    "validate_bronze_inputs": VALIDATE_BRONZE_INPUTS,
+    "model_table_build": MODEL_TABLE,
+    "target_correlations": TARGET_CORRELATIONS,
+    "correlation_pairs": CORRELATION_PAIRS,
+    "region_summary": REGION_SUMMARY,
+    "encode_departments": ENCODE_DEPARTMENTS,
+    "impute_features": IMPUTE_FEATURES,
+    "one_hot_departments": ONE_HOT_DEPARTMENTS,
+    "dry_spell_runs": DRY_SPELL_RUNS,
+    "upsert_silver_climate": CLIMATE_SILVER,
+    "upsert_gold_features": GOLD_FEATURES,
+})
