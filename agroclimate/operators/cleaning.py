@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,24 @@ SILVER_KEYS = ("scenario", "nom_dep", "code_dep", "year", "time")
 SILVER_COLUMNS = SILVER_KEYS + ("precip", "temp_max", "temp_mean")
 
 
+# ---------------------------------------------------------------- column names
+
+
+def clean_name(name: str) -> str:
+    """Strip, lower-case, turn white-space runs into '_' and drop anything outside [a-z0-9_]."""
+    folded = re.sub(r"\s+", "_", name.strip().lower())
+    return re.sub(r"[^a-z0-9_]", "", folded)
+
+
+def clean_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column with :func:`clean_name`; two columns may not end up with one name."""
+    names = [clean_name(c) for c in df.columns]
+    dupes = sorted({n for n in names if names.count(n) > 1})
+    if dupes:
+        raise ValueError(f"column names collide after cleaning: {dupes}")
+    return df.toDF(*names)
+
+
 # ---------------------------------------------------------------- yields
 
 

@@ -74,3 +74,56 @@ def read_regions(shapes: DataFrame, name_field: str | None = None) -> DataFrame:
         code.cast("string").alias("code"),
         F.col(f"properties.`{field}`").cast("string").alias("name"),
     )
+
+
+def read_geojson_regions(spark, path: str, name_field: str | None = None) -> DataFrame:
+    """Map features of a GeoJSON FeatureCollection file as ``feature_index, code, name``.
+
+    Each file is one JSON document; features are exploded with their position. Geometry is
+    not read.
+    """
+    doc = spark.read.option("multiLine", True).json(path)
+    features = doc.select(F.posexplode("features").alias("feature_index", "feature"))
+    shaped = features.select(
+        F.col("feature_index").cast("bigint").alias("feature_index"),
+        F.col("feature.properties").alias("properties"),
+    )
+    return read_regions(shaped, name_field)
+
+
+def load_prediction_files(spark, paths: dict[str, str], sep: str = ",") -> DataFrame:
+    """Per-scenario prediction files (``nom_dep, year, predicted_yield``) stacked and loaded.
+
+    ``paths`` maps a scenario label to a headed delimited file or folder.
+    """
+    from agroclimate.sources.tables import read_delimited
+
+    parts = []
+    for scenario, path in paths.items():
+        raw = read_delimited(spark, path, sep)
+        require_columns(raw, ("nom_dep", "year", "predicted_yield"), f"predictions of {scenario}")
+        parts.append(raw.select(
+            F.lit(scenario).alias("scenario"),
+            F.col("nom_dep"),
+            parse_integral(F.col("year")).alias("year"),
+            parse_number(F.col("predicted_yield")).alias("predicted_yield"),
+        ))
+    if not parts:
+        raise ValueError("no prediction files given")
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return load_forecasts(stacked)
+
+
+def read_yield_export(spark, path: str, sep: str = ";") -> DataFrame:
+    """The raw yield export as delimited text, column names cleaned (blank first header → ``unnamed_0``)."""
+    from agroclimate.operators.cleaning import clean_column_names
+    from agroclimate.sources.tables import read_delimited
+
+    raw = read_delimited(spark, path, sep)
+    first = raw.columns[0]
+    if first in ("", "_c0"):
+        raw = raw.withColumnRenamed(first, "Unnamed: 0")
+    cleaned = clean_column_names(raw)
+    return cleaned.withColumn("unnamed_0", F.col("unnamed_0").cast("bigint"))

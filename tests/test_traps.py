@@ -236,3 +236,32 @@ def test_missing_tiers_rank_is_dense_and_ordered(spark, sf01):
     assert [r["rank"] for r in out] == list(range(1, len(out) + 1))
     keys = [(-r["yield_missing"], r["department"]) for r in out]
     assert keys == sorted(keys)
+
+
+def test_clean_column_names(spark):
+    df = spark.createDataFrame([(1, 2.0)], "`Unnamed: 0` int, `Yield (t/ha)` double")
+    assert cl.clean_column_names(df).columns == ["unnamed_0", "yield_tha"]
+    with pytest.raises(ValueError, match="collide"):
+        cl.clean_column_names(spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int"))
+
+
+def test_geojson_and_prediction_files(spark, tmp_path):
+    import json
+
+    from agroclimate.sources import loaders
+
+    # an invented two-feature map and an invented prediction file
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"code": "01", "nom": "Côte-d’Or"}, "geometry": None},
+        {"type": "Feature", "properties": {"code": "2A", "nom": "Corse-du-Sud"}, "geometry": None},
+    ]}
+    (tmp_path / "map.geojson").write_text(json.dumps(doc), encoding="utf-8")
+    regions = loaders.read_geojson_regions(spark, str(tmp_path / "map.geojson")).orderBy("feature_index").collect()
+    assert [(r["feature_index"], r["code"], r["name"]) for r in regions] == [(0, "01", "Côte-d’Or"), (1, "2A", "Corse-du-Sud")]
+    (tmp_path / "p.csv").write_text("nom_dep,year,predicted_yield\nA ,2030,5.5\nB,2031,nan\n", encoding="utf-8")
+    got = loaders.load_prediction_files(spark, {"ssp1_2_6": str(tmp_path / "p.csv")}).collect()
+    assert [(r["department"], r["year"], r["scenario"], r["yield_pred"]) for r in got] == [("A", 2030, "ssp1_2_6", 5.5)]
+    (tmp_path / "y.csv").write_text(";department;year;yield;area;production\n0;A;2001;5,2;10;52\n", encoding="utf-8")
+    y = loaders.read_yield_export(spark, str(tmp_path / "y.csv"))
+    assert y.columns == ["unnamed_0", "department", "year", "yield", "area", "production"]
+    assert cl.coerce_yield_numbers(y).collect()[0]["yield"] is None
