@@ -5,7 +5,6 @@ import math
 
 import duckdb
 import numpy as np
-from pyspark.sql import functions as F
 
 from agroclimate.plans import explore, jobs, models, profiling
 from agroclimate.sources import tables
