@@ -292,3 +292,32 @@ def lag_features(df: DataFrame, cols: tuple[str, ...] = ("temp_mean", "precip_to
 
 def to_celsius(col: Column) -> Column:
     return col - F.lit(273.15)
+
+
+def feature_drift(
+    gold: DataFrame,
+    base: tuple[int, int] = (1982, 2014),
+    future: tuple[int, int] = (2040, 2050),
+    base_scenario: str = HISTORICAL,
+) -> DataFrame:
+    """Per future scenario, department and feature: mean over ``future`` against the historical mean.
+
+    One aggregate per side over the yearly gold table, then one row per feature (an unpivot of
+    the 16 feature means); ``change`` is null when either side has no value.
+    """
+    means = [F.avg(F.col(c).cast("double")).alias(c) for c in GOLD_FEATURES]
+    hist = gold.filter((F.col("scenario") == base_scenario) & F.col("year").between(*base)).groupBy("nom_dep").agg(*means)
+    fut = gold.filter((F.col("scenario") != base_scenario) & F.col("year").between(*future)).groupBy(
+        "scenario", "nom_dep"
+    ).agg(*means)
+    h = hist.select("nom_dep", *[F.col(c).alias(f"h_{c}") for c in GOLD_FEATURES])
+    j = fut.join(h, "nom_dep", "inner")
+    structs = [
+        F.struct(F.lit(c).alias("feature"), F.col(f"h_{c}").alias("hist_mean"), F.col(c).alias("future_mean"))
+        for c in GOLD_FEATURES
+    ]
+    long = j.select("scenario", "nom_dep", F.explode(F.array(*structs)).alias("_s"))
+    return long.select(
+        "scenario", "nom_dep", "_s.feature", "_s.hist_mean", "_s.future_mean",
+        (F.col("_s.future_mean") - F.col("_s.hist_mean")).alias("change"),
+    )

@@ -51,3 +51,8 @@ def growing_winter_features(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     return ft.lag_features(pooled_annual_features(spark, root))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each yearly climate feature shifts from 1982–2014 to 2040–2050 under each scenario."""
+    return ft.feature_drift(gold_features(spark, root))

@@ -1013,3 +1013,18 @@ SELECTED.update({
     "upsert_silver_climate": CLIMATE_SILVER,
     "upsert_gold_features": GOLD_FEATURES,
 })
+
+
+_DRIFT_FEATURES = ("dry_periods_count", "max_dry_spell_days", "freeze_days_count", "heat_days_count", "heavy_rain_days_count", "temp_max_growing", "temp_max_non_growing", "temp_mean_growing", "temp_mean_non_growing", "temp_min_growing", "temp_min_non_growing", "temp_std_growing", "temp_std_non_growing", "total_precip_growing", "total_precip_non_growing", "winter_precip_total")
+
+FEATURE_DRIFT = f"""
+WITH g AS ({GOLD_FEATURES}),
+h AS (SELECT nom_dep, {", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" for c in _DRIFT_FEATURES)}
+      FROM g WHERE scenario = 'historical' AND year BETWEEN 1982 AND 2014 GROUP BY nom_dep),
+f AS (SELECT scenario, nom_dep, {", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" for c in _DRIFT_FEATURES)}
+      FROM g WHERE scenario <> 'historical' AND year BETWEEN 2040 AND 2050 GROUP BY scenario, nom_dep)
+{" UNION ALL ".join(
+    f"SELECT f.scenario, f.nom_dep, '{c}' AS feature, h.{c} AS hist_mean, f.{c} AS future_mean, f.{c} - h.{c} AS change "
+    f"FROM f JOIN h USING (nom_dep)" for c in _DRIFT_FEATURES)}"""
+
+SELECTED["feature_drift"] = FEATURE_DRIFT
