@@ -152,14 +152,15 @@ def scenario_metric_gaps(silver: DataFrame, scenario: str = GAP_SCENARIO, column
     )
 
 
-def warn_metric_gaps(gaps: DataFrame, scenario: str = GAP_SCENARIO, limit: int = 50) -> list[str]:
-    """Log the departments with a metric gap (at most ``limit`` names reach the driver)."""
-    names = [r["nom_dep"] for r in gaps.select("nom_dep").orderBy("nom_dep").limit(limit).collect()]
-    if names:
+def warn_metric_gaps(gaps: DataFrame, scenario: str = GAP_SCENARIO, shown: int = 50) -> list[str]:
+    """Log how many departments have a metric gap, naming the first ``shown`` of them."""
+    count = gaps.count()
+    names = [r["nom_dep"] for r in gaps.select("nom_dep").orderBy("nom_dep").limit(shown).collect()]
+    if count:
         log.warning(
-            "%s silver climate lacks maximum temperature for department(s) (%d listed): %s; their heat, "
+            "%s silver climate lacks maximum temperature for %d department(s), first: %s; their heat, "
             "freeze, rain and dry-spell features will be zero",
-            scenario, len(names), ", ".join(names),
+            scenario, count, ", ".join(names),
         )
     return names
 

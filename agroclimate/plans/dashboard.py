@@ -48,12 +48,13 @@ def projection(spark: SparkSession, root: str, growth_pct: float = 0.0, check: b
     )
 
 
-def unmatched_forecast_departments(projected: DataFrame, limit: int = 50) -> list[str]:
-    """Names of forecast departments without a map match (at most ``limit`` reach the driver)."""
+def unmatched_forecast_departments(projected: DataFrame, shown: int = 50) -> list[str]:
+    """Log how many forecast departments lack a map match, naming the first ``shown``."""
     rows = projected.filter(F.col("department_geo").isNull()).select("department").distinct()
-    names = [r["department"] for r in rows.orderBy("department").limit(limit).collect()]
-    if names:
-        log.warning("forecast departments without a map match: %s", ", ".join(names))
+    count = rows.count()
+    names = [r["department"] for r in rows.orderBy("department").limit(shown).collect()]
+    if count:
+        log.warning("%d forecast department(s) without a map match, first: %s", count, ", ".join(names))
     return names
 
 
