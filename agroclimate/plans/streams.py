@@ -9,8 +9,13 @@ from agroclimate.sources.tables import CLIMATE, table_path
 from agroclimate.streaming import jobs as sj
 
 
+# Bumped whenever the streaming state or table layout changes, so that a resumed run never
+# meets a checkpoint written by an incompatible version.
+LAYOUT_VERSION = "v1"
+
+
 def _layers(spark: SparkSession, root: str, job: str, layers: tuple[str, ...]) -> str:
-    target = out_dir(spark, job, root)
+    target = out_dir(spark, f"{job}/{LAYOUT_VERSION}", root)
     sj.run_climate_layers(spark, table_path(root, CLIMATE), target, layers)
     return target
 
@@ -28,6 +33,6 @@ def stream_dry_spell_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_value_quality(spark: SparkSession, root: str) -> DataFrame:
-    target = out_dir(spark, "stream_quality", root)
+    target = out_dir(spark, f"stream_quality/{LAYOUT_VERSION}", root)
     sj.run_value_quality(spark, table_path(root, CLIMATE), target)
     return sj.read_layer(spark, target, "value_quality")
