@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the named queries, written independently of the Spark plans.
+"""DuckDB SQL for the named queries, written independently of the Spark plans.
 
 Each constant computes the same table as the query of the same name, over views named after the
 raw tables (``climate_daily``, ``yield_history``, ``department_shapes``, ``yield_forecasts``).
@@ -647,7 +647,7 @@ SELECT without_area, with_area, freed_land, hist_total, without_area - with_area
          AS share_pct
 FROM s WHERE n > 20"""
 
-SELECTED = {
+BY_QUERY = {
     "coerce_yield_numbers": COERCE_YIELD_NUMBERS,
     "recover_yield": RECOVER_YIELD,
     "restrict_yield_to_climate": RESTRICT_YIELD_TO_CLIMATE,
@@ -984,7 +984,7 @@ c AS (SELECT nom_dep, CAST(row_number() OVER (ORDER BY nom_dep) - 1 AS INTEGER)
 SELECT m.nom_dep, m.year, c.hot_index, CAST((SELECT count(*) FROM c) AS INTEGER) AS width
 FROM m LEFT JOIN c USING (nom_dep)"""
 
-SELECTED.update({
+BY_QUERY.update({
     "normalize_names": NORMALIZE_NAMES,
     "name_lookup": NAME_LOOKUP,
     "align_names": ALIGN_NAMES,
@@ -1027,4 +1027,4 @@ f AS (SELECT scenario, nom_dep, {", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" fo
     f"SELECT f.scenario, f.nom_dep, '{c}' AS feature, h.{c} AS hist_mean, f.{c} AS future_mean, f.{c} - h.{c} AS change "
     f"FROM f JOIN h USING (nom_dep)" for c in _DRIFT_FEATURES)}"""
 
-SELECTED["feature_drift"] = FEATURE_DRIFT
+BY_QUERY["feature_drift"] = FEATURE_DRIFT
