@@ -1028,3 +1028,17 @@ f AS (SELECT scenario, nom_dep, {", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" fo
     f"FROM f JOIN h USING (nom_dep)" for c in _DRIFT_FEATURES)}"""
 
 BY_QUERY["feature_drift"] = FEATURE_DRIFT
+
+REGRESSION_METRICS = f"""
+WITH t AS ({TRAINING_SPLIT}),
+tr AS (SELECT * FROM t WHERE split = 'train'),
+va AS (SELECT * FROM t WHERE split = 'validation'),
+d AS (SELECT nom_dep, avg("yield") AS m FROM tr GROUP BY nom_dep),
+p AS (SELECT va."yield" AS y, coalesce(d.m, (SELECT avg("yield") FROM tr)) AS pr FROM va LEFT JOIN d USING (nom_dep)),
+s AS (SELECT avg(y) AS my FROM p)
+SELECT CAST(count(*) AS BIGINT) AS n, sqrt(avg((y - pr) * (y - pr))) AS rmse, avg(abs(y - pr)) AS mae,
+       CASE WHEN sum((y - my) * (y - my)) <> 0 THEN 1 - sum((y - pr) * (y - pr)) / sum((y - my) * (y - my)) END AS r2,
+       avg(abs(y - pr) / greatest(abs(y), 2.220446049250313e-16)) AS mape, stddev_pop(y - pr) AS residual_std
+FROM p, s"""
+
+BY_QUERY["regression_metrics"] = REGRESSION_METRICS
