@@ -233,39 +233,38 @@ def orphan_check_job(spark: SparkSession, raw_yields: DataFrame, climate: DataFr
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    return bronze_to_silver_job(spark, tables.yields(spark, root), tables.climate(spark, root), out_dir(spark, "silver", root))
+    return bronze_to_silver_job(spark, tables.yields(spark, root), tables.climate(spark, root), out_dir(spark, "bronze_to_silver", root))
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
-    silver = out_dir(spark, "silver", root)
-    bronze_to_silver_job(spark, tables.yields(spark, root), tables.climate(spark, root), silver)
-    return silver_to_gold_job(spark, silver, out_dir(spark, "gold", root))
+    base = out_dir(spark, "silver_to_gold", root)
+    bronze_to_silver_job(spark, tables.yields(spark, root), tables.climate(spark, root), f"{base}/silver")
+    return silver_to_gold_job(spark, f"{base}/silver", f"{base}/gold")
 
 
 def train_and_score(spark: SparkSession, root: str) -> DataFrame:
-    silver = out_dir(spark, "silver", root)
-    gold = out_dir(spark, "gold", root)
-    bronze_to_silver_job(spark, tables.yields(spark, root), tables.climate(spark, root), silver)
-    silver_to_gold_job(spark, silver, gold)
-    return train_and_score_job(spark, gold, out_dir(spark, "models", root))
+    base = out_dir(spark, "train_and_score", root)
+    bronze_to_silver_job(spark, tables.yields(spark, root), tables.climate(spark, root), f"{base}/silver")
+    silver_to_gold_job(spark, f"{base}/silver", f"{base}/gold")
+    return train_and_score_job(spark, f"{base}/gold", f"{base}/models")
 
 
 def train_record(spark: SparkSession, root: str) -> DataFrame:
     from agroclimate.plans.features import training_split
 
-    return train_record_job(spark, training_split(spark, root), out_dir(spark, "run_log", root))
+    return train_record_job(spark, training_split(spark, root), out_dir(spark, "model_run_log", root))
 
 
 def model_table_build(spark: SparkSession, root: str) -> DataFrame:
     from agroclimate.plans.explore import model_table
 
-    return model_table_job(spark, model_table(spark, root), out_dir(spark, "notebook", root))
+    return model_table_job(spark, model_table(spark, root), out_dir(spark, "model_table_build", root))
 
 
 def notebook_holdout_model(spark: SparkSession, root: str) -> DataFrame:
     from agroclimate.plans.explore import model_table
 
-    target = out_dir(spark, "notebook", root)
+    target = out_dir(spark, "notebook_holdout_model", root)
     table = model_table_job(spark, model_table(spark, root), target)
     return notebook_holdout_job(spark, table, target)
 
@@ -277,8 +276,12 @@ def impact_report_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_bronze_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return validate_bronze_job(spark, tables.yields(spark, root), tables.climate(spark, root), out_dir(spark, "validated", root))
+    return validate_bronze_job(
+        spark, tables.yields(spark, root), tables.climate(spark, root), out_dir(spark, "validate_bronze_inputs", root)
+    )
 
 
 def cleaning_orphan_check(spark: SparkSession, root: str) -> DataFrame:
-    return orphan_check_job(spark, tables.yields(spark, root), tables.climate(spark, root), out_dir(spark, "orphan_check", root))
+    return orphan_check_job(
+        spark, tables.yields(spark, root), tables.climate(spark, root), out_dir(spark, "cleaning_orphan_check", root)
+    )

@@ -120,7 +120,7 @@ def test_train_and_score_outputs(spark):
     rows = scored.collect()
     assert rows and all(math.isfinite(r["predicted_yield"]) for r in rows)
     assert len({(r["scenario"], r["nom_dep"], r["year"]) for r in rows}) == len(rows)
-    target = jobs.out_dir(spark, "models", root)
+    target = jobs.out_dir(spark, "train_and_score", root) + "/models"
     csvs = glob.glob(f"{target}/predictions_csv/scenario=*/*.csv")
     assert csvs
     with open(csvs[0], encoding="utf-8") as fh:
