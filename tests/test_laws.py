@@ -127,3 +127,19 @@ def test_train_and_score_outputs(spark):
         assert fh.readline().strip() == "nom_dep,year,predicted_yield"
     names = {r["name"] for r in spark.read.parquet(f"{target}/run_log").collect()}
     assert {"rmse", "mae", "r2", "mape", "residual_std", "model_type", "seed"} <= names
+
+
+def test_impact_report_agrees_with_its_parts(spark):
+    from agroclimate.plans import impact
+
+    root = f"{data_root()}/sf0.01"
+    report = {(r["section"], r["scenario"], r["name"]): r["value"] for r in jobs.impact_report_query(spark, root).collect()}
+    fin = impact.financial_impact(spark, root).collect()
+    for r in fin:
+        assert math.isclose(report[("financial", r["scenario"], "impact")], r["impact"], rel_tol=1e-9, abs_tol=1e-9)
+    carbon = impact.carbon_cost(spark, root).collect()[0]
+    for name in ("extra_land_ha", "co2_t", "total_hist_area"):
+        got, want = report[("carbon", None, name)], carbon[name]
+        assert (got is None and want is None) or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+    realloc = impact.reallocation_gain(spark, root).collect()
+    assert bool(realloc) == (("reallocation", None, "land_saved") in report)
