@@ -22,6 +22,8 @@ def build_session(master: str | None = None, app_name: str = "agroclimate", **co
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # let Spark delete the checkpoint files of merges once nothing refers to them
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
