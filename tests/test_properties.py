@@ -103,3 +103,60 @@ def test_winter_totals_match_brute_force(spark, seq):
     years = {r[0].year for r in rows}
     gold = {r["year"]: r["winter_precip_total"] for r in ft.gold_features(df).collect()}
     assert gold == {y: expected.get(y) for y in years}
+
+
+def brute_force_seasons(rows):
+    """Per year: growing (Mar–Jul) and other-month statistics of temp_mean, rain totals, extreme counts."""
+    import statistics
+
+    out = {}
+    for year in {t.year for t, *_ in rows}:
+        rec = {}
+        for name, in_season in (("growing", lambda m: 3 <= m <= 7), ("non_growing", lambda m: not 3 <= m <= 7)):
+            part = [r for r in rows if r[0].year == year and in_season(r[0].month)]
+            temps = [r[3] for r in part if r[3] is not None]
+            rec[f"temp_mean_{name}"] = statistics.fmean(temps) if temps else None
+            rec[f"temp_max_{name}"] = max(temps) if temps else None
+            rec[f"temp_min_{name}"] = min(temps) if temps else None
+            rec[f"temp_std_{name}"] = statistics.stdev(temps) if len(temps) >= 2 else None
+            rec[f"total_precip_{name}"] = sum(r[1] or 0.0 for r in part) if part else None
+        year_rows = [r for r in rows if r[0].year == year]
+        rec["freeze_days_count"] = sum(1 for r in year_rows if r[2] is not None and r[2] < 273.15)
+        rec["heat_days_count"] = sum(1 for r in year_rows if r[2] is not None and r[2] > 303.15)
+        rec["heavy_rain_days_count"] = sum(1 for r in year_rows if r[1] is not None and r[1] > 20.0)
+        out[year] = rec
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    seq=st.lists(
+        st.tuples(
+            st.integers(min_value=1, max_value=30),
+            st.sampled_from([None, 0.0, 5.0, 20.0, 20.5]),
+            st.sampled_from([None, 270.0, 273.15, 290.0, 303.15, 305.0]),
+            st.sampled_from([None, 268.5, 280.25, 295.75]),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+)
+def test_seasons_and_extremes_match_brute_force(spark, seq):
+    import math
+
+    t = dt.datetime(2001, 1, 1, 12)
+    rows = []
+    for step, p, tmax, tmean in seq:
+        t = t + dt.timedelta(days=step)
+        rows.append((t, p, tmax, tmean))
+    df = spark.createDataFrame([("historical", "A", "01", r[0].year, r[0], r[1], r[2], r[3]) for r in rows], SCHEMA)
+    expected = brute_force_seasons(rows)
+    got = {r["year"]: r.asDict() for r in ft.gold_features(df).collect()}
+    assert set(got) == set(expected)
+    for year, rec in expected.items():
+        for key, want in rec.items():
+            have = got[year][key]
+            if want is None or have is None:
+                assert want is None and have is None, (year, key, have, want)
+            else:
+                assert math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-9), (year, key, have, want)
