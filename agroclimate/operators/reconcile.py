@@ -129,7 +129,8 @@ def fuzzy_key_candidates(typed: DataFrame, climate: DataFrame) -> DataFrame:
     """Climate names equal to a yield-only name after simple folding, or containing / contained in it.
 
     Containment is found with equi-joins on exploded substrings rather than a theta join, so the
-    work grows with the number of names times their length, never with name pairs.
+    work grows with the number of names times their length, never with name pairs. A name that
+    folds to the empty string is not a name and matches nothing.
     """
     overlap = key_overlap(typed, climate)
     left = overlap.filter(F.col("status") == "yield_only").select(F.col("name").alias("yield_name"))

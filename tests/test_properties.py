@@ -160,3 +160,33 @@ def test_seasons_and_extremes_match_brute_force(spark, seq):
                 assert want is None and have is None, (year, key, have, want)
             else:
                 assert math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-9), (year, key, have, want)
+
+
+def _simple(name):
+    return re.sub(r"[_\-']", " ", name.lower()).strip()
+
+
+name_text = st.text(alphabet="abAB_-' ", min_size=1, max_size=6).filter(lambda s: any(c.isalpha() for c in s))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(yields=st.lists(name_text, min_size=1, max_size=8), climate=st.lists(name_text, min_size=1, max_size=8))
+def test_fuzzy_candidates_match_brute_force(spark, yields, climate):
+    from agroclimate.operators import reconcile as rc
+
+    typed = spark.createDataFrame([(y,) for y in yields], "department string")
+    feed = spark.createDataFrame([("historical", c) for c in climate], "scenario string, nom_dep string")
+    got = {(r["yield_name"], r["climate_name"], r["kind"]) for r in rc.fuzzy_key_candidates(typed, feed).collect()}
+    left = {y.strip() for y in yields}
+    right = {c.strip() for c in climate}
+    expected = set()
+    for y in left - right:
+        for c in right:
+            yn, cn = _simple(y), _simple(c)
+            if not yn or not cn:
+                continue  # an empty folded name is not a name and matches nothing
+            if yn == cn:
+                expected.add((y, c, "same"))
+            elif yn in cn or cn in yn:
+                expected.add((y, c, "similar"))
+    assert got == expected
