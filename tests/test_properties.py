@@ -190,3 +190,19 @@ def test_fuzzy_candidates_match_brute_force(spark, yields, climate):
             elif yn in cn or cn in yn:
                 expected.add((y, c, "similar"))
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    values=st.lists(st.tuples(st.integers(min_value=0, max_value=5), st.text(alphabet="abc", min_size=1, max_size=3)),
+                    min_size=1, max_size=80, unique_by=lambda t: t[1] + str(t[0])),
+    parts=st.integers(min_value=1, max_value=7),
+)
+def test_global_rank_is_dense_and_sorted(spark, values, parts):
+    from agroclimate.operators.common import global_rank
+
+    df = spark.createDataFrame(values, "n int, name string").repartition(parts)
+    out = global_rank(df, [F.col("n").desc(), F.col("name").asc()]).collect()
+    got = sorted(((r["rank"], r["n"], r["name"]) for r in out))
+    expected = sorted(values, key=lambda t: (-t[0], t[1]))
+    assert [(r, n, s) for r, n, s in got] == [(i + 1, n, s) for i, (n, s) in enumerate(expected)]
