@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agroclimate.llm import classifier, language, licenses, lines, packing, pieces, rules, topk
+from agroclimate.llm import classifier, jaccard, language, licenses, lines, packing, pieces, rules, topk
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def domain_scores(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in the documents, with their coverage and place."""
     return licenses.find_licenses(table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near copies that each document belongs to."""
+    found = jaccard.similar_components(table(spark, root, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "n_shingles", "component_id")
