@@ -66,14 +66,19 @@ ARROW_TYPES = {
 
 
 def map_texts(
-    source: DataFrame, added: str, start: Callable[[], Callable[[str], Iterable[tuple]]], flush: int = 50_000
+    source: DataFrame,
+    added: str,
+    start: Callable[[], Callable[..., Iterable[tuple]]],
+    *,
+    using: str | None = None,
+    flush: int = 50_000,
 ) -> DataFrame:
     """Turn the column ``text`` into any number of rows with the ``added`` columns; the others are repeated.
 
     ``start`` runs once per task and returns the function that yields the rows of one text (null is
-    given as an empty one). At most about ``flush`` rows of output are held at a time.
+    given as an empty one), and gets the value of the column ``using`` besides, if one is named. At most about ``flush`` rows of output are held at a time.
     """
-    kept = [field for field in source.schema if field.name != "text"]
+    kept = [field for field in source.schema if field.name not in ("text", using)]
     fields = StructType.fromDDL(added).fields
     types = [ARROW_TYPES[field.dataType.simpleString()] for field in fields]
     names = [field.name for field in (*kept, *fields)]
@@ -89,8 +94,8 @@ def map_texts(
                 own = [batch.column(k).take(pa.array(at, pa.int64())) for k in range(width)]
                 return pa.RecordBatch.from_arrays([*own, *map(pa.array, columns, types)], names=names)
 
-            for i, text in enumerate(batch.column(width)):
-                for row in rows_of(text.as_py() or ""):
+            for i, (text, *more) in enumerate(zip(*batch.columns[width:])):
+                for row in rows_of(text.as_py() or "", *(value.as_py() for value in more)):
                     at.append(i)
                     rows.append(row)
                 if len(rows) >= flush:
@@ -98,4 +103,5 @@ def map_texts(
                     at, rows = [], []
             yield done()
 
-    return source.select(*(field.name for field in kept), "text").mapInArrow(run, StructType([*kept, *fields]))
+    given = source.select(*(field.name for field in kept), "text", *([using] if using else []))
+    return given.mapInArrow(run, StructType([*kept, *fields]))
