@@ -33,7 +33,7 @@ def smallest_members(edges: DataFrame) -> DataFrame:
     grows with the logarithm of the longest path.
     """
     now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    mark = None
+    now, mark = shared_table(now, "component-edges"), None
     while True:
         now = shared_table(link_to_smallest(link_to_smallest(now, True), False), "component-edges")
         seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -268,3 +268,19 @@ def similar_components(
     return sets.join(named, equal, "left").select(
         "doc", "text_key", "n_shingles", F.coalesce("component_id", "doc").alias("component_id")
     )
+
+
+def one_per_component(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **rule) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component the row with the smallest id stays.
+
+    Of repeated rows one stays. Rows without an id go if they resemble a row with one, and else stay, as
+    do texts without words. ``rule``: see :func:`similar_components`.
+    """
+    found = similar_components(docs, id_col=id_col, text_col=text_col, **rule)
+    named = F.when(F.col("doc").isNotNull(), F.struct("doc", "text_key"))
+    kept = found.where("component_id IS NOT NULL").groupBy("component_id", F.col("n_shingles") > 0).agg(F.min(named).alias("one"))
+    rows = with_row(docs, id_col, text_col).select("row", "doc", "text_key")
+    first = rows.join(kept.select("one.*").distinct(), ["doc", "text_key"]).dropDuplicates(["doc", "text_key"])
+    nameless = found.where("component_id IS NULL").select("text_key").distinct()
+    others = rows.where("doc IS NULL").join(nameless, "text_key", "left_semi")
+    return first.select("row.*").unionByName(others.select("row.*"))
