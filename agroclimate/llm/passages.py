@@ -232,8 +232,9 @@ def repeated_spans(texts: DataFrame, length: int, most_sorted: int = 1000) -> Da
 
     added = "anchor long, stretch long, first long, last long, offset long"
     found = shared_table(map_texts(texts, added, start), "passage-anchors")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    live = shared_table(found.join(shared, "anchor"), "repeated-anchors")
+    # written, so that the join reads both sides as they are shuffled and can split a frequent anchor
+    shared = shared_table(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
+    live = shared_table(found.join(shared.select("anchor"), "anchor"), "repeated-anchors")
     classes = live.groupBy("anchor", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "first", "last", "offset")).alias("one")
     )
@@ -264,7 +265,7 @@ def repeated_spans(texts: DataFrame, length: int, most_sorted: int = 1000) -> Da
     pieces = shared_table(map_texts(ones, added, cut, using="places", flush=5000), "passage-pieces")
     few = F.col("n_classes") <= most_sorted
     partly = sorted_repeats(pieces.where(few), length).unionByName(counted_repeats(pieces.where(~few), length))
-    return merged_spans(whole.unionByName(partly).distinct())
+    return shared_table(merged_spans(whole.unionByName(partly).distinct()), "repeated-spans")
 
 
 def drop_repeated_passages(
