@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from agroclimate.config import CLIMATE_COLUMNS, GAP_SCENARIO, HISTORICAL, METRIC_COLUMNS, YIELD_COLUMNS
 from agroclimate.functions.numbers import is_present, parse_integral, parse_number, strip_space
+from agroclimate.session import fresh_dir
 from agroclimate.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -152,17 +153,19 @@ def scenario_metric_gaps(silver: DataFrame, scenario: str = GAP_SCENARIO, column
     )
 
 
-def warn_metric_gaps(gaps: DataFrame, scenario: str = GAP_SCENARIO, shown: int = 50) -> list[str]:
-    """Log how many departments have a metric gap, naming the first ``shown`` of them."""
-    count = gaps.count()
-    names = [r["nom_dep"] for r in gaps.select("nom_dep").orderBy("nom_dep").limit(shown).collect()]
+def warn_metric_gaps(gaps: DataFrame, scenario: str = GAP_SCENARIO) -> DataFrame:
+    """Write all departments with a metric gap to a table of their own; log their number and its path."""
+    path = fresh_dir(gaps.sparkSession, "metric-gaps")
+    gaps.write.parquet(path)
+    written = gaps.sparkSession.read.schema(gaps.schema).parquet(path)
+    count = written.count()
     if count:
         log.warning(
-            "%s silver climate lacks maximum temperature for %d department(s), first: %s; their heat, "
+            "%s silver climate lacks maximum temperature for %d department(s), listed in %s; their heat, "
             "freeze, rain and dry-spell features will be zero",
-            scenario, count, ", ".join(names),
+            scenario, count, path,
         )
-    return names
+    return written
 
 
 # ---------------------------------------------------------------- validation

@@ -311,7 +311,7 @@ def feature_drift(
         "scenario", "nom_dep"
     ).agg(*means)
     h = hist.select("nom_dep", *[F.col(c).alias(f"h_{c}") for c in GOLD_FEATURES])
-    j = fut.join(h, "nom_dep", "inner")
+    j = fut.join(h, "nom_dep", "left")
     structs = [
         F.struct(F.lit(c).alias("feature"), F.col(f"h_{c}").alias("hist_mean"), F.col(c).alias("future_mean"))
         for c in GOLD_FEATURES

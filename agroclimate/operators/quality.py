@@ -364,12 +364,13 @@ def value_quality_aggregate(grouped) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 300_000, seed: int = 42, margin_sigmas: float = 8.0) -> DataFrame:
     """Exactly ``min(n, N)`` rows drawn uniformly without replacement, reproducible by seed.
 
-    Each row gets a seeded uniform key; a pre-filter keeps keys below a threshold that leaves a
+    The key is a seeded hash of the row's values, so that neither file splits nor row order matter
+    (equal rows are drawn together). A pre-filter keeps keys below a threshold that leaves a
     little over ``n`` rows with overwhelming probability, then the ``n`` smallest keys win. The
     final top-n therefore sorts about ``n`` rows, not the table. If the pre-filter ever keeps
     fewer than ``n`` rows, the threshold is dropped and the top-n runs over all rows.
     """
-    keyed = df.withColumn("_u", F.rand(seed))
+    keyed = df.withColumn("_u", F.xxhash64(F.lit(seed), *df.columns) / F.lit(2.0**64) + 0.5)
     total = df.count()
     if total <= n:
         return df

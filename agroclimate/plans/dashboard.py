@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agroclimate.operators import reconcile as rc
 from agroclimate.operators import reporting as rp
 from agroclimate.plans.keys import baseline_area, forecasts, history, name_lookup, regions
+from agroclimate.session import fresh_dir
 from agroclimate.sources import loaders, tables
 
 log = logging.getLogger(__name__)
@@ -48,14 +49,16 @@ def projection(spark: SparkSession, root: str, growth_pct: float = 0.0, check: b
     )
 
 
-def unmatched_forecast_departments(projected: DataFrame, shown: int = 50) -> list[str]:
-    """Log how many forecast departments lack a map match, naming the first ``shown``."""
+def unmatched_forecast_departments(projected: DataFrame) -> DataFrame:
+    """Write all forecast departments without a map match to a table; log their number and its path."""
     rows = projected.filter(F.col("department_geo").isNull()).select("department").distinct()
-    count = rows.count()
-    names = [r["department"] for r in rows.orderBy("department").limit(shown).collect()]
+    path = fresh_dir(rows.sparkSession, "unmatched-departments")
+    rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    count = written.count()
     if count:
-        log.warning("%d forecast department(s) without a map match, first: %s", count, ", ".join(names))
-    return names
+        log.warning("%d forecast department(s) without a map match, listed in %s", count, path)
+    return written
 
 
 def dashboard_projection(spark: SparkSession, root: str, growth_pct: float = 0.0) -> DataFrame:

@@ -1025,7 +1025,7 @@ f AS (SELECT scenario, nom_dep, {", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" fo
       FROM g WHERE scenario <> 'historical' AND year BETWEEN 2040 AND 2050 GROUP BY scenario, nom_dep)
 {" UNION ALL ".join(
     f"SELECT f.scenario, f.nom_dep, '{c}' AS feature, h.{c} AS hist_mean, f.{c} AS future_mean, f.{c} - h.{c} AS change "
-    f"FROM f JOIN h USING (nom_dep)" for c in _DRIFT_FEATURES)}"""
+    f"FROM f LEFT JOIN h USING (nom_dep)" for c in _DRIFT_FEATURES)}"""
 
 BY_QUERY["feature_drift"] = FEATURE_DRIFT
 

@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from agroclimate.plans.jobs import out_dir
 from agroclimate.sources.tables import CLIMATE, table_path
 from agroclimate.streaming import jobs as sj
+from agroclimate.streaming.incremental import file_version
 
 
 # Bumped whenever the streaming state or table layout changes, so that a resumed run never
 # meets a checkpoint written by an incompatible version.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
+
+
+def _target(spark: SparkSession, root: str, job: str) -> str:
+    """Output folder of ``job``; a feed file that was replaced starts a new one."""
+    version = LAYOUT_VERSION + file_version(spark, table_path(root, CLIMATE))
+    return out_dir(spark, f"{job}/{version}", root)
 
 
 def _layers(spark: SparkSession, root: str, job: str, layers: tuple[str, ...]) -> str:
-    target = out_dir(spark, f"{job}/{LAYOUT_VERSION}", root)
+    target = _target(spark, root, job)
     sj.run_climate_layers(spark, table_path(root, CLIMATE), target, layers)
     return target
 
@@ -33,6 +40,6 @@ def stream_dry_spell_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_value_quality(spark: SparkSession, root: str) -> DataFrame:
-    target = out_dir(spark, f"stream_quality/{LAYOUT_VERSION}", root)
+    target = _target(spark, root, "stream_quality")
     sj.run_value_quality(spark, table_path(root, CLIMATE), target)
     return sj.read_layer(spark, target, "value_quality")

@@ -79,6 +79,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and time of a single file, which change when it is replaced; empty for a folder that may grow."""
+    if is_folder(spark, path):
+        return ""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return f"-{status.getLen()}-{status.getModificationTime()}"
+
+
 def _touched_filter(df: DataFrame, parts: DataFrame) -> DataFrame:
     """Rows of ``df`` in the (scenario, year) partitions listed in ``parts`` (pruned scan)."""
     listed = parts.select(*PARTITIONS).distinct().collect()
@@ -211,4 +226,6 @@ def refresh_runs(
 ) -> None:
     """Recompute the dry-spell pieces of the touched department-years (runs never cross a year)."""
     rows = silver_rows if silver_rows is not None else silver_for(spark, silver_path, touched)
-    replace_rows(spark, runs_path, ft.dry_spell_runs(rows), touched, YEAR_KEYS, RUN_COLUMNS)
+    # a row without dates marks each year as looked at, so that one whose last spell ended is replaced too
+    runs = ft.dry_spell_runs(rows).unionByName(touched.select(*YEAR_KEYS).distinct(), allowMissingColumns=True)
+    replace_rows(spark, runs_path, runs, touched, YEAR_KEYS, RUN_COLUMNS)

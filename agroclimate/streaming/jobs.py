@@ -30,7 +30,7 @@ def climate_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    if source.endswith(".parquet") and not inc.is_folder(spark, source):
         folder, name = os.path.split(source.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         source = folder
@@ -119,7 +119,7 @@ def read_layer(spark: SparkSession, target: str, layer: str) -> DataFrame:
     if layer == "gold":
         return spark.read.parquet(path).select(*inc.GOLD_COLUMNS)
     if layer == "runs":
-        return spark.read.parquet(path).select(*inc.RUN_COLUMNS)
+        return spark.read.parquet(path).select(*inc.RUN_COLUMNS).where("first_day IS NOT NULL")
     if layer == "value_quality":
         return spark.read.parquet(path)
     raise ValueError(f"unknown layer {layer!r}")
