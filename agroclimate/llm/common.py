@@ -50,7 +50,7 @@ class WordCodes:
     def __call__(self, words: list) -> list:
         found = list(map(self.known.get, words))
         if None in found:
-            missing = list(set(words).difference(self.known))
+            missing = list({word for word, code in zip(words, found) if code is None})
             if len(self.known) + len(missing) > self.limit:
                 self.known.clear()
                 missing = list(set(words))

@@ -6,17 +6,89 @@ however large the corpus is; the pieces themselves are numbered and placed by Sp
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
 from agroclimate.llm.common import WordCodes, map_texts, shared_table
 
+#: Visible characters of the Latin blocks and of general punctuation.
+LATIN = re.compile("[!-~\u00a1-\u024f\u2010-\u2027\u2030-\u205e]+")
+#: Splits text into contractions, runs of letters, single digits and runs of other characters.
+LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Bytes that byte-level vocabularies do not write as the character of the same number, but from U+0100 on.
+HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_NAMES = {byte: 0x100 + k for k, byte in enumerate(HIDDEN_BYTES)}
+
+
+class WordTokenizer:
+    """Ids of single words, four bytes each, as the tokenizer gives them.
+
+    New words mostly differ from known ones in case and punctuation. Where a tokenizer lowers case, splits
+    by ``LETTER_RUNS`` and maps bytes, Latin words are therefore split first, and its model sees each
+    distinct part once. All other words, and those of other tokenizers, go through it as they are.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.encoder = Tokenizer.from_str(tokenizer)
+        self.has_parts = self._splits_letter_runs(json.loads(tokenizer))
+        self.runs = regex.compile(LETTER_RUNS)
+        self.model = self.encoder.model
+        self.parts = WordCodes(lambda parts: map(self._encode_part, parts))
+
+    @staticmethod
+    def _splits_letter_runs(spec: dict) -> bool:
+        match spec:
+            case {
+                "normalizer": {
+                    "normalizers": [
+                        {"type": "NFC"},
+                        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+                        {"type": "Lowercase"},
+                    ]
+                },
+                "pre_tokenizer": {
+                    "pretokenizers": [
+                        {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                    ]
+                },
+                "added_tokens": added,
+            }:
+                return pattern == LETTER_RUNS and all(token["content"].startswith("<|") for token in added)
+        return False
+
+    def _encode_part(self, part: str) -> bytes:
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES)
+        return b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(shown))
+
+    def __call__(self, words: list[bytes]) -> Iterable[bytes]:
+        texts = [word.decode() for word in words]
+        if not self.has_parts:
+            return self._encode_whole(texts)
+        split = [text for text in texts if LATIN.fullmatch(text) and "<|" not in text]
+        normal = self.encoder.normalizer.normalize_str(" ".join(split)).split(" ") if split else []
+        parts = [[word] if word.isalpha() else self.runs.findall(word) for word in normal]
+        codes = iter(self.parts(list(chain.from_iterable(parts))))
+        found = {text: b"".join(islice(codes, len(own))) for text, own in zip(split, parts)}
+        whole = [text for text in texts if text not in found]
+        found.update(zip(whole, self._encode_whole(whole)))
+        return map(found.__getitem__, texts)
+
+    def _encode_whole(self, texts: list[str]) -> Iterator[bytes]:
+        for word in self.encoder.encode_batch_fast(texts, add_special_tokens=False):
+            yield b"".join(i.to_bytes(4, "little") for i in word.ids)
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer: str, *, id_col: str, text_col: str, capacity: int, end_id: int
 ) -> DataFrame:
@@ -29,13 +101,7 @@ def tokenized_pieces(
     end = end_id.to_bytes(4, "little")
 
     def start() -> Callable[[str], Iterator[tuple]]:
-        encoder = Tokenizer.from_str(model.value)
-
-        def encode(words: list[bytes]) -> Iterator[bytes]:
-            found = encoder.encode_batch([word.decode() for word in words], add_special_tokens=False)
-            return (b"".join(i.to_bytes(4, "little") for i in word.ids) for word in found)
-
-        codes, part, seen = WordCodes(encode), TaskContext.get().partitionId(), Counter()
+        codes, part, seen = WordCodes(WordTokenizer(model.value)), TaskContext.get().partitionId(), Counter()
 
         def pieces(text: str) -> Iterator[tuple]:
             ids = b"".join(codes(text.encode().split())) + end

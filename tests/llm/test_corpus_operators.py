@@ -7,8 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from agroclimate.llm import classifier, jaccard, language, licenses, lines, packing, passages, pieces, rules, topk
+from agroclimate.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, doc string, text_key string, n long, `from` long"
 COMMON = "Subscribe to our newsletter"
@@ -151,6 +153,14 @@ def test_packing_places_every_piece_once(docs, nothing, texts):
     assert packing.pack_documents(nothing, tokenizer).count() == 0
 
 
+def test_split_words_have_the_ids_of_the_tokenizer():
+    text = tokenizer_file("word_bpe_49k.json").read_text()
+    words = "It's 'super don'T x² 10²3 ½ ǅ İstanbul Straße ΑΣ é ́a ŉ ª1 “q”—no _a_ a\xadb a b   \x7f 한국 <|endoftext|>".split(" ")
+    expected = Tokenizer.from_str(text).encode_batch(words, add_special_tokens=False)
+    found = packing.WordTokenizer(text)([word.encode() for word in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [word.ids for word in expected]
+
+
 def test_pieces_decode_to_the_text(docs, nothing, texts):
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
     rows = pieces.encode_documents(docs, model).collect()
