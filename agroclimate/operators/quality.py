@@ -83,27 +83,33 @@ def numeric_summary(typed: DataFrame, cols: Sequence[str] = ("year", "yield", "a
     )
 
 
-def categorical_summary(columns: Sequence[tuple[str, DataFrame, str]], top: int = 15) -> DataFrame:
+def categorical_summary(tables: Sequence[tuple[str, DataFrame, Sequence[str]]], top: int = 15) -> DataFrame:
     """Distinct non-null values and the ``top`` most frequent values (null included) per text column.
 
-    ``columns`` lists ``(table_name, df, column_name)``. Counts are partial-aggregated per value;
-    the per-column top list uses a window group limit, so no column's values meet in one task.
+    ``tables`` lists ``(table_name, df, column_names)``. Each table is scanned once: rows are counted by all
+    of its columns together, and these counts are added up per column. The top lists use a window
+    group limit, so no column's values meet in one task.
     """
     from pyspark.sql import Window
 
     parts = []
-    for table, df, col in columns:
-        counts = df.groupBy(F.col(col).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "value", "n"))
-    counts = parts[0]
+    for table, df, columns in tables:
+        values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+        together = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(together.select(F.lit(table).alias("table_name"), F.inline(F.array(*values)), "rows"))
+    every = parts[0]
     for part in parts[1:]:
-        counts = counts.unionByName(part)
+        every = every.unionByName(part)
+    counts = every.groupBy("table_name", "column_name", "value").agg(F.sum("rows").alias("n"))
     by_col = Window.partitionBy("table_name", "column_name")
     ranked = counts.withColumn(
         "rank",
         F.row_number().over(by_col.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())),
     ).filter(F.col("rank") <= top)
-    distinct = counts.groupBy("table_name", "column_name").agg(F.count("value").alias("n_distinct"))
+    # reading n here too lets Spark reuse the counts' shuffle instead of counting again
+    distinct = counts.groupBy("table_name", "column_name").agg(
+        F.count_if(F.col("value").isNotNull() & (F.col("n") > 0)).alias("n_distinct")
+    )
     return ranked.join(distinct, ["table_name", "column_name"]).select(
         "table_name", "column_name", F.col("rank").cast("int").alias("rank"), "value",
         F.col("n").cast("bigint").alias("n"), F.col("n_distinct").cast("bigint").alias("n_distinct"),
@@ -143,14 +149,25 @@ def recoverability(typed: DataFrame) -> DataFrame:
     )
 
 
-def ratio_consistency(typed: DataFrame, levels: Sequence[int] = (1, 5, 10)) -> DataFrame:
-    """Rows where yield disagrees with production / area by more than each level, in percent."""
+def _compare_ratio(typed: DataFrame) -> DataFrame:
+    """Rows with all three measures, with ``ratio`` (production / area) and its distance from yield in percent."""
     rows = typed.filter(
         F.col("yield").isNotNull() & F.col("area").isNotNull() & F.col("production").isNotNull() & (F.col("area") > 0)
     )
-    diff = F.abs(F.col("yield") - F.col("production") / F.col("area"))
-    pct = F.when(F.col("yield") != 0, F.lit(100.0) * diff / F.col("yield"))
-    scored = rows.select(pct.alias("diff_pct"))
+    pct = F.when(F.col("yield") != 0, F.lit(100.0) * F.abs(F.col("yield") - F.col("ratio")) / F.col("yield"))
+    return rows.withColumn("ratio", F.col("production") / F.col("area")).withColumn("diff_pct", pct)
+
+
+def inconsistent_yields(typed: DataFrame, above: float = 5, k: int = 20) -> DataFrame:
+    """The ``k`` rows whose yield disagrees most with production / area, among those beyond ``above`` percent."""
+    worst = _compare_ratio(typed).filter(F.col("diff_pct") > above)
+    shown = ["department", "year", "yield", "area", "production", "ratio", "diff_pct"]
+    return worst.select(*shown).orderBy(F.col("diff_pct").desc(), *shown[:5]).limit(k)
+
+
+def ratio_consistency(typed: DataFrame, levels: Sequence[int] = (1, 5, 10)) -> DataFrame:
+    """Rows where yield disagrees with production / area by more than each level, in percent."""
+    scored = _compare_ratio(typed).select("diff_pct")
     agg = scored.agg(
         F.count(F.lit(1)).alias("n_compared"),
         F.max("diff_pct").alias("max_diff_pct"),

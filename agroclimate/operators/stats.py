@@ -76,6 +76,12 @@ def national_trend(distribution: DataFrame) -> DataFrame:
     )
 
 
+def national_yield_trend(table: DataFrame) -> DataFrame:
+    """Unweighted mean across departments of their yield, per year."""
+    yearly = table.filter(F.col("yield").isNotNull()).groupBy("nom_dep", "year").agg(F.avg("yield").alias("mean"))
+    return yearly.groupBy("year").agg(F.avg("mean").alias("national_yield"), F.count(F.lit(1)).alias("n_departments"))
+
+
 def department_variability(table: DataFrame, min_obs: int = 20, max_std: float = 1.5) -> DataFrame:
     """Observations, mean and std of yield per department, flagging few observations or high spread."""
     per = table.groupBy("nom_dep").agg(

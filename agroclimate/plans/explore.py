@@ -37,6 +37,12 @@ def national_trend(spark: SparkSession, root: str) -> DataFrame:
     return st.national_trend(yearly_distribution(spark, root))
 
 
+def national_yield_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean cleaned yield across departments per year."""
+    silver = silver_yield_frame(spark, root).withColumn("nom_dep", strip_space(F.col("nom_dep")))
+    return st.national_yield_trend(silver)
+
+
 def strategy_model_table(spark: SparkSession, root: str) -> DataFrame:
     """Silver yields (trimmed names) left-joined to yearly metric means and maxima."""
     silver = silver_yield_frame(spark, root).withColumn("nom_dep", strip_space(F.col("nom_dep")))

@@ -28,10 +28,8 @@ def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def categorical_summary(spark: SparkSession, root: str) -> DataFrame:
-    climate = tables.climate(spark, root)
-    cols = [(tables.CLIMATE, climate, c) for c in ("scenario", "nom_dep", "code_dep", "metric")]
-    cols.append((tables.YIELDS, tables.yields(spark, root), "department"))
-    return q.categorical_summary(cols)
+    climate = (tables.CLIMATE, tables.climate(spark, root), ["scenario", "nom_dep", "code_dep", "metric"])
+    return q.categorical_summary([climate, (tables.YIELDS, tables.yields(spark, root), ["department"])])
 
 
 def null_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +48,11 @@ def ratio_consistency(spark: SparkSession, root: str) -> DataFrame:
     return q.ratio_consistency(coerce_yield_numbers(spark, root))
 
 
+def inconsistent_yields(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 yield rows that disagree most with production / area, beyond 5 %."""
+    return q.inconsistent_yields(coerce_yield_numbers(spark, root))
+
+
 def missing_by_year(spark: SparkSession, root: str) -> DataFrame:
     return q.missing_by_year(coerce_yield_numbers(spark, root))
 

@@ -265,3 +265,17 @@ def test_geojson_and_prediction_files(spark, tmp_path):
     y = loaders.read_yield_export(spark, str(tmp_path / "y.csv"))
     assert y.columns == ["unnamed_0", "department", "year", "yield", "area", "production"]
     assert cl.coerce_yield_numbers(y).collect()[0]["yield"] is None
+
+
+def test_inconsistent_yields_lists_the_worst_first_and_cuts(spark):
+    rows = [("A", 2000, 5.0, 10.0, 50.0), ("B", 2000, 5.0, 10.0, 60.0), ("C", 2000, 5.0, 10.0, 70.0),
+            ("D", 2000, 5.0, 10.0, 52.0), ("E", 2000, 5.0, 0.0, 90.0), ("F", 2000, None, 10.0, 90.0)]
+    typed = spark.createDataFrame(rows, "department string, year int, yield double, area double, production double")
+    assert [r.department for r in q.inconsistent_yields(typed).collect()] == ["C", "B"]
+    assert [r.department for r in q.inconsistent_yields(typed, k=1).collect()] == ["C"]
+
+
+def test_national_yield_trend_weighs_departments_alike(spark):
+    rows = [("A", 2000, 4.0), ("A", 2000, 4.0), ("B", 2000, 7.0), ("B", 2001, None), ("A", 2001, 3.0)]
+    found = st.national_yield_trend(spark.createDataFrame(rows, "nom_dep string, year int, yield double"))
+    assert sorted(map(tuple, found.collect())) == [(2000, 5.5, 2), (2001, 3.0, 1)]
