@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from agroclimate.llm import jaccard, lines, packing, passages, rules
-from agroclimate.llm.common import shared_table, with_row
+from agroclimate.llm.common import WHITESPACE, shared_table, with_row
 from agroclimate.llm.queries import table, tokenizer_file
 
 
@@ -25,13 +25,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    return with_text(lines.drop_common_lines(docs), "kept_text", docs.columns)
+    """Documents without the lines that ten or more of them share; the first occurrence of each stays."""
+    return with_text(lines.drop_common_lines(docs, keep_first=True), "kept_text", docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that is linked by 80 % of equal five-word shingles."""
-    return jaccard.one_per_component(docs, width=5, percent=80)
+    """One document of each group that is linked by 80 % of equal five-word shingles.
+
+    Copies that lost all their lines to the first one are left out.
+    """
+    with_words = docs.where(F.btrim("text", F.lit(WHITESPACE)) != "")
+    return jaccard.one_per_component(with_words, width=5, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

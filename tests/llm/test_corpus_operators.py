@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from agroclimate.llm import classifier, jaccard, language, licenses, lines, packing, passages, pieces, rules, topk
 from agroclimate.llm.queries import tokenizer_file
 
@@ -235,3 +236,13 @@ def test_license_notices_are_found_where_they_stand(spark, docs, nothing):
     assert (row.license, row.coverage) == (name, 1.0)
     assert text[row.start : row.end].rstrip(".") == notice.strip().rstrip(".")
     assert licenses.find_licenses(docs).count() == licenses.find_licenses(nothing).count() == 0
+
+
+def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
+    rng = random.Random(4)
+    copied = "\n".join(prose(rng, 30) for _ in range(4))
+    rows = [(i, copied) for i in range(12)] + [(i, prose(rng, 120)) for i in range(12, 20)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("length > 1").select("doc_id").distinct().collect()
+    assert sorted(row.doc_id for row in packed) == [0, *range(12, 20)]
