@@ -228,12 +228,13 @@ def open_pairs(groups: DataFrame, nodes: DataFrame, found: DataFrame, percent: i
 def similar_components(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90
 ) -> DataFrame:
-    """Per document ``doc``, ``text_key``, ``n_shingles`` and ``component_id``.
+    """Per document ``doc``, ``text_key``, ``n_shingles``, ``component`` and ``component_id``.
 
     Words are separated by ASCII white space and A-Z are lower-cased. Documents are linked if their
     sets of ``width``-word shingles have a Jaccard similarity of at least ``percent`` %; the component
     is the smallest id reachable by links. Texts without words are linked with nothing and are their
     own component. Every row gets a row; one without an id takes part, but lends no name to a component.
+    Where ids repeat, components may share a name; ``component`` tells them apart (null: a text without words).
     """
     texts = with_row(docs, id_col, text_col).select("doc", "text_key", "text")
     sets = shared_table(set_table(texts, width, percent), "shingle-sets")
@@ -264,9 +265,9 @@ def similar_components(
 
     joined = nodes.join(smallest_members(links), "node", "left").withColumn("c", F.coalesce("component", "node"))
     names = joined.groupBy("c").agg(F.min("least").alias("component_id"))
-    named = joined.join(names, "c").select("n_shingles", F.col("node").alias("h1"), "h2", "component_id")
+    named = joined.join(names, "c").select("n_shingles", F.col("node").alias("h1"), "h2", F.col("c").alias("component"), "component_id")
     return sets.join(named, equal, "left").select(
-        "doc", "text_key", "n_shingles", F.coalesce("component_id", "doc").alias("component_id")
+        "doc", "text_key", "n_shingles", "component", F.coalesce("component_id", "doc").alias("component_id")
     )
 
 
@@ -278,7 +279,8 @@ def one_per_component(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     found = similar_components(docs, id_col=id_col, text_col=text_col, **rule)
     named = F.when(F.col("doc").isNotNull(), F.struct("doc", "text_key"))
-    kept = found.where("component_id IS NOT NULL").groupBy("component_id", F.col("n_shingles") > 0).agg(F.min(named).alias("one"))
+    unlinked = F.when(F.col("component").isNull(), named)
+    kept = found.where("component_id IS NOT NULL").groupBy("component", unlinked).agg(F.min(named).alias("one"))
     rows = with_row(docs, id_col, text_col).select("row", "doc", "text_key")
     first = rows.join(kept.select("one.*").distinct(), ["doc", "text_key"]).dropDuplicates(["doc", "text_key"])
     nameless = found.where("component_id IS NULL").select("text_key").distinct()

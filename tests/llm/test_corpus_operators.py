@@ -96,8 +96,8 @@ def test_suffix_order_is_that_of_python():
     assert order.tolist() == sorted(range(500), key=lambda i: (text[i : i + 100], i))
 
 
-def components(texts, width: int, percent: int) -> list[tuple[int, int | None]]:
-    """Set size and smallest linked id of every row, by comparing all pairs."""
+def linked_groups(texts, width: int, percent: int) -> tuple[list[set], list[int]]:
+    """Shingles and group number of every row, by comparing all pairs."""
     sets = []
     for _, text in texts:
         words = (text or "").encode().lower().split()
@@ -107,6 +107,12 @@ def components(texts, width: int, percent: int) -> list[tuple[int, int | None]]:
         for j in range(i):
             if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 group = [group[j] if g == group[i] else g for g in group]
+    return sets, group
+
+
+def components(texts, width: int, percent: int) -> list[tuple[int, int | None]]:
+    """Set size and smallest linked id of every row."""
+    sets, group = linked_groups(texts, width, percent)
     names = {g: min((d for (d, _), h in zip(texts, group) if h == g and d is not None), default=None) for g in set(group)}
     return [(len(own), names[g]) for own, g in zip(sets, group)]
 
@@ -121,8 +127,11 @@ def test_similar_components_match_brute_force(docs, texts, width, percent):
 def test_one_document_of_each_component_stays(docs, nothing, texts):
     kept = jaccard.one_per_component(docs)
     assert kept.columns == docs.columns
-    named = {name for _, name in components(texts, 3, 90) if name is not None}
-    assert {row.doc_id for row in kept.collect()} == named | {None}
+    groups = {}
+    for row, group in zip(texts, linked_groups(texts, 3, 90)[1]):
+        groups.setdefault(group, []).append(row)
+    expected = [min(rows, key=lambda row: (row[0] is None, row[0] or 0)) for rows in groups.values()]
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(expected)
     assert jaccard.one_per_component(nothing).count() == 0
 
 
