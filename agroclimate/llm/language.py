@@ -1,93 +1,152 @@
 """Scores documents by how much more a target language model expects them than a background model.
 
-Both models are trigram models over one vocabulary, the 256 byte values. That bounds their size
-whatever the corpus, so counts over all whole texts are exact and the loss table fits every task.
+Both models count single words and pairs of neighbouring words over one vocabulary, which is that of the
+whole corpus. Documents are handled in blocks: each block sends its distinct n-grams once, to the part of
+the hash space they belong to, and gets their counts over all blocks back. No table of
+all n-grams is ever in one place, and an n-gram that most documents hold costs one entry per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from agroclimate.llm.common import map_texts
-
-SYMBOLS = 256
-GRAMS = SYMBOLS**3
-
-
-def trigrams(text: str) -> np.ndarray:
-    """The number of the trigram that ends at each byte; two line ends stand before the text."""
-    data = np.frombuffer(b"\n\n" + text.encode(), np.uint8).astype(np.int32)
-    return (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-
-
-def count_trigrams(texts: DataFrame, name: str) -> DataFrame:
-    """``gram`` and its count in the column ``text``; each task sends one row per trigram it met."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(GRAMS, np.uint32)
-        for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, trigrams(text.as_py() or ""), 1)
-        met = np.flatnonzero(counts)
-        for at in range(0, len(met), 100_000):
-            own = met[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(counts[own], pa.int64())], ["gram", "n"])
-
-    return texts.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias(name))
-
-
-def log_probabilities(grams: np.ndarray, counts: np.ndarray, weight: float) -> np.ndarray:
-    """Log probability of each trigram's last byte, backing off to bigrams, unigrams and the uniform share."""
-    probability = np.full(len(grams), 1.0 / SYMBOLS)
-    for symbols in range(3):
-        context, seen = (grams >> 8) % SYMBOLS**symbols, grams % SYMBOLS ** (symbols + 1)
-        _, place = np.unique(context, return_inverse=True)
-        total = np.bincount(place, counts)[place]
-        _, place = np.unique(seen, return_inverse=True)
-        own = np.bincount(place, counts)[place]
-        probability = (own + weight * probability) / (total + weight)
-    return np.log(probability)
-
-
-def loss_differences(counts: pd.DataFrame, weight: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
-    """Trigrams and how much smaller the target's loss is there; both models are smoothed alike."""
-    grams = counts["gram"].to_numpy(np.int64)
-    target = log_probabilities(grams, counts["target"].to_numpy(float), weight)
-    return grams, target - log_probabilities(grams, counts["background"].to_numpy(float), weight)
+from agroclimate.llm.common import WHITESPACE
+from agroclimate.llm.jaccard import mix
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes sorted by place, which compress well if the numbers are small or sorted."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+class Block:
+    """The distinct ``grams`` of some texts, and for every text which of them it holds how often."""
+
+    def __init__(self, texts: list[str]):
+        split = [text.encode().lower().split() for text in texts]
+        codes = {word: xxhash.xxh3_64_intdigest(word) for word in set().union(*split)}
+        self.n_words = np.array([len(words) for words in split], np.int64)
+        words = np.fromiter((codes[word] for own in split for word in own), np.uint64, self.n_words.sum())
+        owner = np.repeat(np.arange(len(texts)), self.n_words)
+        inside = owner[1:] == owner[:-1]
+        pairs = mix(mix(words[:-1]) + words[1:])[inside]
+        self.grams, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+        held = np.concatenate([owner, owner[1:][inside]]) * len(self.grams) + place
+        held, self.times = np.unique(held, return_counts=True)
+        self.text, self.gram = np.divmod(held, max(1, len(self.grams)))
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often the texts hold each n-gram; ``chosen`` says which texts count."""
+        return np.bincount(self.gram, self.times * chosen[self.text], len(self.grams)).astype(np.int64)
+
+
+def read_block(rows: pa.Table) -> tuple[pa.Table, np.ndarray, Block]:
+    """The documents among ``rows`` in a fixed order, which of them are targets, and their n-grams."""
+    docs = rows.filter(pc.invert(rows["is_target_id"]))
+    ids = rows.filter(rows["is_target_id"])["doc"].combine_chunks()
+    chosen = pc.is_in(docs["doc"], value_set=ids).to_numpy().astype(bool)
+    return docs, chosen, Block(docs["text"].to_pylist())
+
+
+def gram_counts(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """For every ``block`` and ``part`` of the hash space, corpus-wide counts of the block's n-grams in order."""
+    starts = np.array([(k << 64) // n_parts for k in range(n_parts)], np.uint64)
+
+    def send(rows: pa.Table) -> pa.Table:
+        _, chosen, own = read_block(rows)
+        background, target = own.counts(np.ones(len(chosen), bool)), own.counts(chosen)
+        at = np.append(np.searchsorted(own.grams, starts), len(own.grams))
+        parts = np.flatnonzero(np.diff(at))
+        cut = lambda values: pa.array([pack(values[at[k] : at[k + 1]]) for k in parts], pa.binary())
+        block = pa.array(np.full(len(parts), rows["block"][0].as_py()), pa.int64())
+        columns = [block, pa.array(parts, pa.int64()), cut(own.grams), cut(background), cut(target)]
+        return pa.Table.from_arrays(columns, ["block", "part", "grams", "background", "target"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        grams = [unpack(data, np.uint64) for data in rows["grams"].to_pylist()]
+        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        ends = np.cumsum([len(own) for own in grams])[:-1]
+        totals = []
+        for name in ("background", "target"):
+            counts = np.concatenate([unpack(data) for data in rows[name].to_pylist()])
+            total = np.bincount(place, counts).astype(np.int64)[place]
+            totals.append(pa.array([pack(own) for own in np.split(total, ends)], pa.binary()))
+        return pa.Table.from_arrays([rows["block"], rows["part"], *totals], ["block", "part", "background", "target"])
+
+    counts = "block long, part long, background binary, target binary"
+    sent = blocks.groupBy("block").applyInArrow(send, "block long, part long, grams binary, background binary, target binary")
+    return sent.groupBy("part").applyInArrow(add_up, counts)
+
+
+def mean_differences(
+    own: Block, chosen: np.ndarray, background: np.ndarray, target: np.ndarray, share: float, weight: float
+) -> np.ndarray:
+    """Per text, the mean over its n-grams of how much smaller the target model's loss is.
+
+    A text's own n-grams are taken out of both models first, so that a target document is not favoured for
+    having been learned. Every n-gram gets ``weight`` extra occurrences, of which the target has its ``share``.
+    """
+    others = background[own.gram] - own.times
+    target_others = target[own.gram] - own.times * chosen[own.text]
+    difference = np.log((target_others + weight * share) / (share * (others + weight)))
+    n = len(own.n_words)
+    return np.bincount(own.text, own.times * difference, n) / np.maximum(1, np.bincount(own.text, own.times, n))
 
 
 def score_by_domain(
-    docs: DataFrame, target_ids: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    target_ids: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    weight: float = 1.0,
+    block_bytes: int = 8_000_000,
 ) -> DataFrame:
-    """Per document id, ``n_tokens`` (bytes) and ``score``: the mean difference of loss per token.
+    """Per document id, ``n_tokens`` (words) and ``score``: the mean difference of loss per word and word pair.
 
     The target model learns from the documents named in ``target_ids``, the background model from
-    all of them. A higher score means closer to the target. Null and empty texts have no tokens and
-    score 0, as does everything if there are no target documents. Repeated rows count and score each.
+    all of them. A higher score means closer to the target. Words are separated by ASCII white space and A-Z
+    are lower-cased. Null and empty texts have no tokens and score 0, as does everything if there
+    are no target documents. Repeated rows count and score each.
     """
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    chosen = texts.join(target_ids.select(F.col(id_col).alias("doc")), "doc", "left_semi")
-    # at most 256**3 rows, in practice a small share of them
-    counts = count_trigrams(texts, "background").join(count_trigrams(chosen, "target"), "gram", "left").toPandas()
-    counts = counts.fillna({"target": 0})
-    grams, difference = loss_differences(counts)
-    if not counts["target"].sum():
-        difference = np.zeros(len(grams))
-    shared = docs.sparkSession.sparkContext.broadcast((grams.astype(np.int32), difference.astype(np.float32)))
-
-    def start() -> Callable[[str], list[tuple]]:
-        table = np.zeros(GRAMS, np.float32)
-        table[shared.value[0]] = shared.value[1]
-
-        def row(text: str) -> list[tuple]:
-            found = trigrams(text)
-            return [(len(found), float(table[found].mean(dtype=np.float64)) if len(found) else 0.0)]
-
-        return row
-
-    return map_texts(texts, "n_tokens long, score double", start).withColumnRenamed("doc", id_col)
+    texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    ids = target_ids.select(F.col(id_col).cast(texts.schema["doc"].dataType).alias("doc")).dropna().distinct()
+
+    n_words = F.regexp_count("text", F.lit(f"[^{WHITESPACE}]+"))
+    sizes = texts.select("doc", n_words.alias("n"), F.octet_length("text").alias("bytes"))
+    n, n_target, n_bytes = (
+        sizes.join(ids.withColumn("chosen", F.lit(1)), "doc", "left")
+        .agg(F.sum("n"), F.sum(F.col("n") * F.col("chosen")), F.sum("bytes"))
+        .first()
+    )
+    share, n_blocks = (n_target or 0) / (n or 1), (n_bytes or 0) // block_bytes + 1
+
+    # the target's ids go to the blocks of their documents, so that no text is moved for them
+    rows = texts.withColumn("is_target_id", F.lit(False)).unionByName(
+        ids.select("doc", F.lit("").alias("text"), F.lit(True).alias("is_target_id"))
+    )
+    block = F.pmod(F.xxhash64(F.coalesce(F.col("doc").cast("string"), "text")), F.lit(n_blocks))
+    blocks = rows.withColumn("block", block).repartition("block")
+
+    def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        found, chosen, own = read_block(rows)
+        scores = np.zeros(len(chosen))
+        if share and len(own.grams):
+            counts = counts.sort_by("part")
+            background, target = (
+                np.concatenate([unpack(data) for data in counts[name].to_pylist()]) for name in ("background", "target")
+            )
+            scores = mean_differences(own, chosen, background, target, share, weight)
+        return pa.Table.from_arrays([found["doc"], pa.array(own.n_words), pa.array(scores)], [id_col, "n_tokens", "score"])
+
+    kind = texts.schema["doc"].dataType.simpleString()
+    counted = gram_counts(blocks, n_blocks).groupBy("block")
+    return blocks.groupBy("block").cogroup(counted).applyInArrow(score, f"`{id_col}` {kind}, n_tokens long, score double")

@@ -238,6 +238,19 @@ def test_domain_scores_favour_the_target(marked, docs, nothing):
     assert language.score_by_domain(nothing, good).count() == 0
 
 
+def test_domain_scores_tell_phrases_apart(spark):
+    """Both kinds of text have the same words, but in different order."""
+    rng = random.Random(3)
+    phrases = ["red fox", "old tree", "cold rain", "long road"], ["fox red", "tree old", "rain cold", "road long"]
+    rows = [(i, " . ".join(rng.choices(phrases[i % 2], k=40))) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    good = table.where("doc_id < 100 AND doc_id % 2 = 0").select("doc_id")
+    whole = {row.doc_id: row.score for row in language.score_by_domain(table, good).collect()}
+    assert min(whole[i] for i in range(100, 200, 2)) > max(whole[i] for i in range(101, 200, 2))
+    split = {row.doc_id: row.score for row in language.score_by_domain(table, good, block_bytes=5000).collect()}
+    assert split == pytest.approx(whole)
+
+
 def test_license_notices_are_found_where_they_stand(spark, docs, nothing):
     name, notice = licenses.NOTICES[0]
     text = "Some words before. " + notice + " And some after."
