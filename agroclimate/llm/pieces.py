@@ -19,7 +19,7 @@ from tokenizers import Tokenizer, decoders, models, normalizers
 from agroclimate.llm.common import WordCodes, map_texts
 
 MARKER = "▁"
-NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+NORMAL, USER_DEFINED = 1, 4
 UNIGRAM, BPE = 1, 2
 
 
@@ -82,11 +82,9 @@ class Codec:
     def __init__(self, data: bytes):
         model = parse_model(data)
         self.tokenizer = build_tokenizer(model)
-        self.texts = [
-            bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(MARKER, " ").encode()
-            for p in model.pieces
-        ]
         self.original = SentencePieceProcessor(model_proto=data)
+        # a space at the end of a text is a word of its own, which SentencePiece only gives after another one
+        self.last_space = self.original.encode("a ")[len(self.original.encode("a")) :]
         self.differing: set[str] = set()
         self.codes = WordCodes(self._encode_words)
 
@@ -94,9 +92,9 @@ class Codec:
         found = self.tokenizer.encode_batch(words, add_special_tokens=False)
         expected = self.original.encode([word[1:] for word in words], num_threads=1)
         for word, ours, theirs in zip(words, found, expected):
-            if ours.ids != theirs:
+            if ours.ids != (self.last_space if word == " " else theirs):
                 self.differing.add(word)
-            yield np.array(theirs, "<i4").tobytes()
+            yield np.array(ours.ids, "<i4").tobytes()
 
     def encode(self, text: str) -> tuple[np.ndarray, bool]:
         """The ids of ``text``, and whether both libraries give them."""
@@ -111,14 +109,14 @@ class Codec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; the marker character itself comes back as a space."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def encode_documents(docs: DataFrame, model: bytes, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, ``n_tokens``, ``ids_crc32``, ``parity``, ``round_trip`` and ``token_ids``.
 
-    ``parity`` says that both libraries encode every word alike; where they don't, SentencePiece's
-    ids are returned. ``round_trip`` says that decoding gives the text back. Null and empty texts
+    The ids are those of the ``tokenizers`` library; ``parity`` says that SentencePiece encodes every
+    word alike. ``round_trip`` says that decoding gives the text back. Null and empty texts
     have no tokens; repeated rows are encoded one by one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

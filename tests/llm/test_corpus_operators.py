@@ -178,6 +178,13 @@ def test_pieces_decode_to_the_text(docs, nothing, texts):
     assert pieces.encode_documents(nothing, model).count() == 0
 
 
+def test_pieces_are_those_of_sentencepiece_with_a_space_at_the_end():
+    codec = pieces.Codec(tokenizer_file("piece_bpe_32k.model").read_bytes())
+    for text in ("one trailing space ", "two  ", " ", "wörd 한국\n "):
+        ids, parity = codec.encode(text)
+        assert (ids.tolist(), parity, codec.decode(ids)) == (codec.original.encode(text), True, text)
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)).round(2)
