@@ -96,8 +96,10 @@ class Scanner:
                     continue
                 reached = start
                 matched, first, last = align(template, words, start, band)
-                if matched >= self.min_coverage * len(template):
-                    found.append(Match(k, matched / len(template), matched, first, last))
+                extra = last - first + 1 - matched
+                coverage = matched / (len(template) + extra)
+                if coverage >= self.min_coverage:
+                    found.append(Match(k, coverage, matched, first, last))
         spans = [m.span() for m in WORD.finditer(lowered)]
         taken, covered = [], np.zeros(len(words), bool)
         for match in sorted(found, key=lambda m: (-m.matched, -m.coverage, m.first, m.template)):
@@ -117,6 +119,7 @@ def find_licenses(
 ) -> DataFrame:
     """One row per notice found: id, ``license``, ``coverage``, ``matched_words`` and the span ``start`` to ``end``.
 
+    The coverage is the share of the notice's words that are there; other words within the span lower it.
     Spans are character offsets. Texts without a notice, null and empty ones included, give
     no row; repeated rows are scanned one by one.
     """

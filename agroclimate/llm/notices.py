@@ -65,8 +65,12 @@ hereby granted, provided that the above copyright notice and this permission not
     ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("GPL-2.0", GNU_NOTICE.format(name="General Public License", version=2)),
     ("GPL-3.0", GNU_NOTICE.format(name="General Public License", version=3)),
+    ("LGPL-2.1", GNU_NOTICE.format(name="Lesser General Public License", version=2.1)),
     ("LGPL-3.0", GNU_NOTICE.format(name="Lesser General Public License", version=3)),
     ("AGPL-3.0", GNU_NOTICE.format(name="Affero General Public License", version=3)),
     (
@@ -87,6 +91,18 @@ binary, for any purpose, commercial or non-commercial, and by any means.
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *(
+        (name, f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License.")
+        for name, terms in (
+            ("CC-BY-NC-4.0", "NonCommercial"),
+            ("CC-BY-ND-4.0", "NoDerivatives"),
+            ("CC-BY-NC-SA-4.0", "NonCommercial-ShareAlike"),
+            ("CC-BY-NC-ND-4.0", "NonCommercial-NoDerivatives"),
+        )
+    ),
 )

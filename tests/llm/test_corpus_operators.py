@@ -275,3 +275,23 @@ def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("length > 1").select("doc_id").distinct().collect()
     assert sorted(row.doc_id for row in packed) == [0, *range(12, 20)]
+
+
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+        ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ],
+)
+def test_similar_licenses_are_told_apart(text, name):
+    (match, start, end), = licenses.Scanner(licenses.NOTICES, 0.8).scan(text)
+    assert (licenses.NOTICES[match.template][0], match.coverage) == (name, 1.0)
+
+
+def test_extra_words_lower_the_coverage():
+    (match, *_), = licenses.Scanner([("CC-BY-4.0", "Licensed under CC BY 4.0.")], 0.8).scan("Licensed under CC BY-XY 4.0.")
+    assert match.coverage == 6 / 7
