@@ -2,7 +2,7 @@
 
 Line hashes are range-partitioned together with their document and sorted by position, so that a
 line found in a third of all documents still spreads over many tasks. What comes back per document
-is a run-length compressed bitmap of the lines to keep; texts are only touched when it is applied.
+is the ascending list of lines to drop, between which whole runs are kept; texts are only touched when it is applied.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def keep_bitmaps(
     min_chars: int = 1,
     keep_first: bool = False,
 ) -> DataFrame:
-    """Bitmaps for the documents that lose a line: ``doc``, ``text_key``, ``dropped`` line positions.
+    """What the documents that lose a line are to drop: ``doc``, ``text_key``, ``dropped`` line positions.
 
     ``dropped`` is ascending; every line between two of its positions stays. A line goes if its key
     has at least ``min_chars`` characters and occurs in ``min_docs`` documents or more. With
