@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agroclimate.llm import classifier, jaccard, language, licenses, lines, packing, passages, pieces, rules, topk
+from agroclimate.llm import classifier, jaccard, language, licenses, lines, packing, passages, phrases, pieces, rules, topk
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 400-byte passages found more than once: byte counts and a digest of the rest."""
     found = passages.drop_repeated_passages(table(spark, root, "documents"))
     return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most."""
+    return phrases.collocations(table(spark, root, "documents"))
