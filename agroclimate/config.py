@@ -36,6 +36,7 @@ AREA_BASELINE_YEAR = 2014
 PRICE_PER_TONNE = 120.0
 TOP_K_DEPARTMENTS = 70
 BASELINE_WINDOW = (2010, 2014)
+BASELINE_YEARS = (1982, 2014)  # the whole historical climate
 FUTURE_WINDOW = (2040, 2050)
 IMPACT_SCENARIO = "ssp5_8_5"
 CO2_PER_HA = 100.0

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from agroclimate.session import ensure_checkpoint_dir
 
 
 def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
@@ -47,13 +48,16 @@ def top_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Dense 1-based row positions under ``order`` over the whole table, without one-task windows.
+    """1-based row positions under ``order`` over the whole table, without one-task windows.
 
-    The table is range-partitioned by the sort; each partition's rows are numbered locally and
-    shifted by the counts of the partitions before it (zipWithIndex).
+    The table is range-partitioned and checkpointed, so that its partitions stay as they are. Each is
+    numbered on its own and shifted by the rows of the partitions before it. ``order`` should tell all rows apart.
     """
-    ordered = df.orderBy(*order)
-    schema = StructType(ordered.schema.fields + [StructField(rank_col, LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1] + 1,))
-    out = ordered.sparkSession.createDataFrame(indexed, schema)
-    return out.withColumn(rank_col, F.col(rank_col).cast("int"))
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    ranked = parts.withColumn(rank_col, own).join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(rank_col, (F.col(rank_col) + F.col("_before")).cast("int")).drop("_part", "_before")

@@ -163,15 +163,22 @@ def gold_features(
     heat: float = HEAT_ABOVE_K,
     rain: float = HEAVY_RAIN_ABOVE,
     growing: tuple[int, ...] = GROWING_MONTHS,
+    precip_scale: float = 1.0,
+    readings: bool = False,
 ) -> DataFrame:
     """All 16 features in one daily shuffle: a window, one yearly aggregate, a yearly window.
 
-    One row per distinct (scenario, nom_dep, year) of silver. The winter total adds the
+    ``precip_scale`` turns the feed's precipitation into millimetres before any threshold applies. With
+    ``readings``, ``n_temp_max`` and ``n_precip`` count the readings behind a year, so that a zero
+    can be told from an absent value. One row per distinct (scenario, nom_dep, year) of silver. The winter total adds the
     previous year's autumn of the same scenario (``rangeBetween(-1, -1)`` on the year, so a
     missing year is never bridged); a scenario's first year therefore covers Jan–Feb only.
     """
+    if precip_scale != 1:
+        silver = silver.withColumn("precip", F.col("precip") * precip_scale)
     runs = silver.withColumn("_run", dry_run_length(dry_below=dry_below))
     yearly = runs.groupBy(*YEAR_KEY).agg(
+        *(F.count(name).alias(f"n_{name}") for name in ("temp_max", "precip")),
         *_dry_aggs(min_days),
         *_extreme_aggs(freeze, heat, rain),
         *_seasonal_aggs(growing),
@@ -184,7 +191,38 @@ def gold_features(
         (F.col("_early_n") + prev_n) > 0,
         F.coalesce(F.col("_early_sum"), F.lit(0.0)) + F.coalesce(prev_sum, F.lit(0.0)),
     )
-    return yearly.withColumn("winter_precip_total", winter).select(*YEAR_KEY, *GOLD_FEATURES)
+    counts = ["n_temp_max", "n_precip"] if readings else []
+    return yearly.withColumn("winter_precip_total", winter).select(*YEAR_KEY, *GOLD_FEATURES, *counts)
+
+
+def precip_units(
+    silver: DataFrame,
+    scales: tuple[float, ...] = (1.0, 1000.0),
+    dry_below: float = DRY_DAY_BELOW,
+    min_days: int = MIN_DRY_SPELL_DAYS,
+    rain: float = HEAVY_RAIN_ABOVE,
+) -> DataFrame:
+    """Per scenario and unit factor, how the yearly precipitation features turn out on average.
+
+    All factors share one shuffle and one sort of the daily rows. Years without any reading are left out.
+    """
+    daily, aggs, pairs = silver, [F.count("precip").alias("_n")], []
+    for i, scale in enumerate(scales):
+        daily = daily.withColumn(f"_p{i}", F.col("precip") * scale)
+    for i in range(len(scales)):
+        daily = daily.withColumn(f"_run{i}", dry_run_length(f"_p{i}", dry_below))
+    for i, scale in enumerate(scales):
+        values = {
+            "total": F.sum(f"_p{i}"),
+            "dry_periods": F.count_if(F.col(f"_run{i}") == min_days),
+            "max_dry_spell": F.max(f"_run{i}"),
+            "heavy_rain_days": F.count_if(F.col(f"_p{i}") > rain),
+        }
+        aggs += [value.alias(f"{name}{i}") for name, value in values.items()]
+        means = [F.avg(f"{name}{i}").alias(f"mean_{name}") for name in values]
+        pairs.append(F.struct(F.lit(float(scale)).alias("precip_scale"), F.count("*").alias("n"), *means))
+    yearly = daily.groupBy(*YEAR_KEY).agg(*aggs).where("_n > 0")
+    return yearly.groupBy("scenario").agg(F.array(*pairs).alias("_s")).select("scenario", F.inline("_s"))
 
 
 def training_split(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agroclimate.config import HISTORICAL
 from agroclimate.functions.numbers import nan_to_null, round_half_even
 from agroclimate.operators.common import attach_scalars, global_rank, stack
+from agroclimate.operators.quantiles import quantiles
 
 MEASURES = ("yield", "area", "production")
 
@@ -61,26 +62,18 @@ def null_profile(typed_yields: DataFrame, climate: DataFrame) -> DataFrame:
         "table_name",
         "column_name",
         F.col("n_null").cast("bigint").alias("n_null"),
-        (F.lit(100.0) * F.col("n_null") / F.col("_rows")).alias("pct_null"),
+        F.try_divide(F.lit(100.0) * F.col("n_null"), F.col("_rows")).alias("pct_null"),
     )
 
 
 def numeric_summary(typed: DataFrame, cols: Sequence[str] = ("year", "yield", "area", "production")) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles (linear interpolation) and max per column."""
-    long = stack(typed, [], [(c, [F.col(f"`{c}`").cast("double")]) for c in cols], ["column_name", "v"])
-    v = F.col("v")
-    stats = long.groupBy("column_name").agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
-        F.max(v).alias("max"),
-    )
-    return stats.select(
-        "column_name", "n", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-    )
+    stats = {"n": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    wide = typed.agg(*(of(F.col(c).cast("double")).alias(f"{c}_{name}") for c in cols for name, of in stats.items()))
+    rows = stack(wide, [], [(c, [F.col(f"{c}_{name}") for name in stats]) for c in cols], ["column_name", *stats])
+    cuts = [F.col("quantiles")[k].alias(name) for k, name in enumerate(("q25", "q50", "q75"))]
+    joined = rows.join(F.broadcast(quantiles(typed, cols, [0.25, 0.5, 0.75])), "column_name", "left")
+    return joined.select("column_name", "n", "mean", "std", "min", *cuts, "max")
 
 
 def categorical_summary(tables: Sequence[tuple[str, DataFrame, Sequence[str]]], top: int = 15) -> DataFrame:
@@ -158,11 +151,11 @@ def _compare_ratio(typed: DataFrame) -> DataFrame:
     return rows.withColumn("ratio", F.col("production") / F.col("area")).withColumn("diff_pct", pct)
 
 
-def inconsistent_yields(typed: DataFrame, above: float = 5, k: int = 20) -> DataFrame:
-    """The ``k`` rows whose yield disagrees most with production / area, among those beyond ``above`` percent."""
-    worst = _compare_ratio(typed).filter(F.col("diff_pct") > above)
-    shown = ["department", "year", "yield", "area", "production", "ratio", "diff_pct"]
-    return worst.select(*shown).orderBy(F.col("diff_pct").desc(), *shown[:5]).limit(k)
+def inconsistent_yields(typed: DataFrame, above: float = 5) -> DataFrame:
+    """All rows whose yield disagrees with production / area by more than ``above`` percent, the worst first."""
+    worst = _compare_ratio(typed).filter(F.col("diff_pct") > above).withColumnRenamed("ratio", "yield_computed")
+    shown = ["unnamed_0", "department", "year", "yield", "area", "production", "yield_computed", "diff_pct"]
+    return worst.select(*shown).orderBy(F.col("diff_pct").desc(), "unnamed_0")
 
 
 def ratio_consistency(typed: DataFrame, levels: Sequence[int] = (1, 5, 10)) -> DataFrame:
@@ -244,8 +237,10 @@ def missing_matrix(typed: DataFrame) -> DataFrame:
 
 
 def _quartiles(values: DataFrame, col: str = "yield") -> DataFrame:
-    q = values.agg(F.percentile(F.col(col), [0.25, 0.5, 0.75]).alias("_q"))
-    return q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    """One row ``q1``, ``median``, ``q3``; all null without values."""
+    one = values.agg(F.lit(col).alias("column_name"))
+    found = one.join(F.broadcast(quantiles(values, [col], [0.25, 0.5, 0.75])), "column_name", "left")
+    return found.select(*(F.col("quantiles")[k].alias(name) for k, name in enumerate(("q1", "median", "q3"))))
 
 
 def iqr_outliers(typed: DataFrame, col: str = "yield", k: float = 1.5) -> DataFrame:
@@ -268,7 +263,8 @@ def box_stats(typed: DataFrame, col: str = "yield", k: float = 1.5) -> DataFrame
     lo = F.col("q1") - k * F.col("iqr")
     hi = F.col("q3") + k * F.col("iqr")
     v = F.col("v")
-    agg = joined.groupBy("q1", "median", "q3", "iqr").agg(
+    agg = joined.agg(
+        *(F.first(name).alias(name) for name in ("q1", "median", "q3", "iqr")),
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.count_if((v < lo) | (v > hi)).alias("n_outliers"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroclimate.config import HISTORICAL, KELVIN_OFFSET
-from agroclimate.functions.numbers import nan_to_null
+from agroclimate.functions.numbers import nan_to_null, strip_space
 from agroclimate.operators.common import attach_scalars, top_ranked
 
 DIST_KEYS = ("scenario", "code_dep", "nom_dep", "year", "metric")
@@ -76,10 +76,18 @@ def national_trend(distribution: DataFrame) -> DataFrame:
     )
 
 
-def national_yield_trend(table: DataFrame) -> DataFrame:
-    """Unweighted mean across departments of their yield, per year."""
-    yearly = table.filter(F.col("yield").isNotNull()).groupBy("nom_dep", "year").agg(F.avg("yield").alias("mean"))
-    return yearly.groupBy("year").agg(F.avg("mean").alias("national_yield"), F.count(F.lit(1)).alias("n_departments"))
+def national_yield_trend(recovered: DataFrame, names: DataFrame) -> DataFrame:
+    """Mean yield per harvest year over the rows of known departments, and its correlation with the year.
+
+    ``names`` lists the departments (``name``) that count; names are compared trimmed. Every row weighs the same.
+    """
+    known = recovered.withColumn("name", strip_space(F.col("department"))).join(names, "name", "left_semi")
+    rows = known.where("yield IS NOT NULL AND year IS NOT NULL")
+    r, _ = pearson(F.col("year").cast("double"), F.col("yield"))
+    yearly = rows.groupBy("year").agg(
+        F.avg("yield").alias("mean_yield"), F.count("*").alias("n_rows"), F.count_distinct("name").alias("n_departments")
+    )
+    return attach_scalars(yearly, rows.agg(r.alias("r_year")))
 
 
 def department_variability(table: DataFrame, min_obs: int = 20, max_std: float = 1.5) -> DataFrame:

@@ -1042,3 +1042,121 @@ SELECT CAST(count(*) AS BIGINT) AS n, sqrt(avg((y - pr) * (y - pr))) AS rmse, av
 FROM p, s"""
 
 BY_QUERY["regression_metrics"] = REGRESSION_METRICS
+
+NATIONAL_YIELD_TREND = f"""
+WITH k AS ({KEY_OVERLAP}), r AS ({RECOVER_YIELD}),
+i AS (SELECT year, "yield", {_trim('department')} AS name FROM r
+      WHERE "yield" IS NOT NULL AND year IS NOT NULL AND {_trim('department')} IN (SELECT name FROM k WHERE status = 'both'))
+SELECT year, avg("yield") AS mean_yield, count(*) AS n_rows, count(DISTINCT name) AS n_departments,
+       (SELECT corr("yield", year) FROM i) AS r_year
+FROM i GROUP BY year"""
+
+INCONSISTENT_YIELDS = f"""
+WITH t AS ({TYPED_YIELDS})
+SELECT unnamed_0, department, year, "yield", area, production, production / area AS yield_computed,
+       100 * abs("yield" - production / area) / "yield" AS diff_pct
+FROM t WHERE area > 0 AND "yield" <> 0 AND 100 * abs("yield" - production / area) / "yield" > 5"""
+
+SEASONAL_CORRELATIONS = f"""
+WITH m AS ({STRATEGY_MODEL_TABLE}), g AS ({GROWING_WINTER_FEATURES}),
+j AS (SELECT * FROM m JOIN g USING (nom_dep, year) WHERE complete)
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CASE WHEN count({c}) > 1 THEN corr({c}, \"yield\") END AS r, count({c}) AS n FROM j"
+    for c in ("temp_growing", "temp_winter", "precip_growing", "precip_winter"))}"""
+
+_READINGS = f"""
+SELECT scenario, nom_dep, year, count(temp_max) AS n_temp, count(precip) AS n_precip FROM ({CLIMATE_SILVER}) GROUP BY ALL"""
+
+
+def _observed(feature: str) -> str:
+    if feature in ("freeze_days_count", "heat_days_count"):
+        return f"CASE WHEN n_temp > 0 THEN {feature} END"
+    if "dry" in feature or "precip" in feature or "rain" in feature:
+        return f"CASE WHEN n_precip > 0 THEN {feature} END"
+    return feature
+
+
+CLIMATE_ANOMALIES = f"""
+WITH g AS ({GOLD_FEATURES}), c AS ({_READINGS}), j AS (SELECT * FROM g JOIN c USING (scenario, nom_dep, year)),
+l AS ({" UNION ALL ".join(
+    f"SELECT scenario, nom_dep, year, '{c}' AS feature, CAST({_observed(c)} AS DOUBLE) AS value FROM j" for c in _DRIFT_FEATURES)}),
+h AS (SELECT nom_dep, feature, avg(value) AS hist_mean, stddev_samp(value) AS s
+      FROM l WHERE scenario = 'historical' AND year BETWEEN 1982 AND 2014 GROUP BY ALL),
+z AS (SELECT l.*, hist_mean, CASE WHEN s < 1e-9 * abs(hist_mean) THEN 0 ELSE s END AS hist_std FROM l LEFT JOIN h USING (nom_dep, feature))
+SELECT scenario, nom_dep, year, feature, value, hist_mean, hist_std,
+       CASE WHEN hist_std > 0 THEN (value - hist_mean) / hist_std END AS z,
+       coalesce(hist_std > 0 AND abs((value - hist_mean) / hist_std) > 2, false) AS extreme
+FROM z"""
+
+EXPLAIN_HARVESTS = f"""
+WITH t AS ({TRAINING_SPLIT}), a AS ({CLIMATE_ANOMALIES}),
+h AS (SELECT nom_dep, year, avg("yield") AS "yield" FROM t GROUP BY ALL),
+d AS (SELECT nom_dep, count(*) AS n, regr_slope("yield", year) AS slope, avg("yield") AS my, avg(year) AS mx FROM h GROUP BY ALL),
+x AS (SELECT nom_dep, year, count(*) FILTER (WHERE extreme) AS n_extreme, max(abs(z)) AS most
+      FROM a WHERE scenario = 'historical' GROUP BY ALL),
+f AS (SELECT a.nom_dep, a.year, min(feature) AS top_feature, arg_min(z, feature) AS top_z
+      FROM a JOIN x USING (nom_dep, year) WHERE scenario = 'historical' AND abs(z) >= most - 1e-9 GROUP BY ALL)
+SELECT nom_dep, year, "yield", CASE WHEN n >= 3 THEN my + slope * (year - mx) END AS trend_yield,
+       CASE WHEN n >= 3 THEN "yield" - my - slope * (year - mx) END AS gap, coalesce(n_extreme, 0) AS n_extreme, top_feature, top_z
+FROM h JOIN d USING (nom_dep) LEFT JOIN x USING (nom_dep, year) LEFT JOIN f USING (nom_dep, year)"""
+
+EXTRAPOLATION_CHECK = f"""
+WITH g AS ({GOLD_FEATURES}), t AS ({TRAINING_SPLIT}),
+l AS ({" UNION ALL ".join(
+    f"SELECT scenario, nom_dep, year, '{c}' AS feature, {c} AS value, (SELECT min({c}) FROM t) AS lo, (SELECT max({c}) FROM t) AS hi "
+    "FROM g WHERE scenario <> 'historical'" for c in _DRIFT_FEATURES)}),
+o AS (SELECT *, coalesce(value < lo AND lo - value >= 1e-9 * abs(lo), false) AS b,
+             coalesce(value > hi AND value - hi >= 1e-9 * abs(hi), false) AS a FROM l)
+SELECT scenario, nom_dep, year, count(*) FILTER (WHERE a OR b) AS n_outside,
+       coalesce(list(feature ORDER BY feature) FILTER (WHERE b), []) AS below,
+       coalesce(list(feature ORDER BY feature) FILTER (WHERE a), []) AS above,
+       nom_dep IN (SELECT nom_dep FROM t) AS known_department
+FROM o GROUP BY ALL"""
+
+
+def _precip_unit(scale: float) -> str:
+    dry = DRY_SPELLS.replace("precip < 0.1", f"precip * {scale} < 0.1")
+    rain = EXTREME_DAYS.replace("precip > 20.0", f"precip * {scale} > 20.0")
+    return f"""
+SELECT scenario, CAST({scale} AS DOUBLE) AS precip_scale, count(*) AS n, avg(total * {scale}) AS mean_total,
+       avg(dry_periods_count) AS mean_dry_periods, avg(max_dry_spell_days) AS mean_max_dry_spell,
+       avg(heavy_rain_days_count) AS mean_heavy_rain_days
+FROM ({dry}) JOIN ({rain}) USING (scenario, nom_dep, year)
+JOIN (SELECT scenario, nom_dep, year, sum(precip) AS total FROM ({CLIMATE_SILVER}) GROUP BY ALL) USING (scenario, nom_dep, year)
+WHERE total IS NOT NULL GROUP BY scenario"""
+
+
+PRECIP_UNIT_CHECK = f"{_precip_unit(1)} UNION ALL {_precip_unit(1000)}"
+
+_ANALOGUE = ("temp_mean_growing", "temp_mean_non_growing", "total_precip_growing", "total_precip_non_growing")
+_NO_NULL = " AND ".join(f"{c} IS NOT NULL" for c in _ANALOGUE)
+
+# every future against every past, which only small tables allow
+CLIMATE_ANALOGUES = f"""
+WITH g AS (SELECT * FROM ({GOLD_FEATURES}) JOIN ({_READINGS}) USING (scenario, nom_dep, year) WHERE n_precip > 0),
+p AS (SELECT * FROM (SELECT nom_dep, {", ".join(f"avg({c}) AS {c}" for c in _ANALOGUE)} FROM g
+      WHERE scenario = 'historical' AND year BETWEEN 1982 AND 2014 GROUP BY ALL) WHERE {_NO_NULL}),
+f AS (SELECT * FROM (SELECT scenario, nom_dep, {", ".join(f"avg({c}) AS {c}" for c in _ANALOGUE)} FROM g
+      WHERE scenario <> 'historical' AND year BETWEEN 2040 AND 2050 GROUP BY ALL) WHERE {_NO_NULL}),
+s AS (SELECT {", ".join(f"stddev_samp({c}) AS {c}" for c in _ANALOGUE)} FROM p),
+x AS (SELECT f.scenario, f.nom_dep, p.nom_dep AS other,
+             sqrt({" + ".join(f"power((f.{c} - p.{c}) / s.{c}, 2)" for c in _ANALOGUE)}) AS distance
+      FROM f, p, s WHERE {" AND ".join(f"s.{c} > 0" for c in _ANALOGUE)}),
+b AS (SELECT scenario, nom_dep, min(distance) AS best FROM x GROUP BY ALL),
+n AS (SELECT scenario, nom_dep, min(other) AS analogue FROM x JOIN b USING (scenario, nom_dep) WHERE distance <= best + 1e-9 GROUP BY ALL),
+y AS (SELECT {_trim('nom_dep')} AS dep, avg("yield") AS m FROM ({CLEAN_YIELD_SILVER}) GROUP BY ALL)
+SELECT n.scenario, n.nom_dep, analogue, x.distance, o.distance AS own_distance, y.m AS own_yield, z.m AS analogue_yield
+FROM n JOIN x ON x.scenario = n.scenario AND x.nom_dep = n.nom_dep AND x.other = analogue
+LEFT JOIN x o ON o.scenario = n.scenario AND o.nom_dep = n.nom_dep AND o.other = n.nom_dep
+LEFT JOIN y ON y.dep = {_trim('n.nom_dep')} LEFT JOIN y z ON z.dep = {_trim('analogue')}"""
+
+BY_QUERY |= {
+    "national_yield_trend": NATIONAL_YIELD_TREND,
+    "inconsistent_yields": INCONSISTENT_YIELDS,
+    "seasonal_correlations": SEASONAL_CORRELATIONS,
+    "climate_anomalies": CLIMATE_ANOMALIES,
+    "explain_harvests": EXPLAIN_HARVESTS,
+    "extrapolation_check": EXTRAPOLATION_CHECK,
+    "precip_unit_check": PRECIP_UNIT_CHECK,
+    "climate_analogues": CLIMATE_ANALOGUES,
+}

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from agroclimate.config import POOLED_FEATURES
 from agroclimate.functions.numbers import parse_integral, parse_number, strip_space
 from agroclimate.operators import features as ft
+from agroclimate.operators import reconcile as rc
 from agroclimate.operators import stats as st
 from agroclimate.operators import reporting as rp
-from agroclimate.plans.cleaning import coerce_yield_numbers
-from agroclimate.plans.cleaning import silver_yield_frame
+from agroclimate.plans.cleaning import coerce_yield_numbers, recover_yield, silver_yield_frame
 from agroclimate.sources import loaders, tables
 
 STRATEGY_COLUMNS = ("tmean_mean", "tmean_max", "tmax_mean", "tmax_max", "precip_mean", "precip_max")
@@ -38,9 +38,9 @@ def national_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def national_yield_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Mean cleaned yield across departments per year."""
-    silver = silver_yield_frame(spark, root).withColumn("nom_dep", strip_space(F.col("nom_dep")))
-    return st.national_yield_trend(silver)
+    """Mean yield per harvest year over all departments with historical climate."""
+    names = rc.key_overlap(coerce_yield_numbers(spark, root), tables.climate(spark, root)).where("status = 'both'")
+    return st.national_yield_trend(recover_yield(spark, root), names)
 
 
 def strategy_model_table(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +74,14 @@ def target_correlations(spark: SparkSession, root: str) -> DataFrame:
     return st.target_correlations(model_table(spark, root), "yield", ("year",) + POOLED_FEATURES)
 
 
+def seasonal_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of yield with temperature and precipitation of the growing season and of winter."""
+    seasons = ft.growing_winter_features(tables.climate(spark, root))
+    rows = strategy_model_table(spark, root).filter(F.col("complete")).join(seasons, ["nom_dep", "year"])
+    columns = ("temp_growing", "temp_winter", "precip_growing", "precip_winter")
+    return st.target_correlations(rows, "yield", columns).drop("rank")
+
+
 def correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
     rows = strategy_model_table(spark, root).filter(F.col("complete"))
     return st.correlation_pairs(rows, ("yield",) + STRATEGY_COLUMNS)

@@ -49,7 +49,7 @@ def ratio_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inconsistent_yields(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 yield rows that disagree most with production / area, beyond 5 %."""
+    """The yield rows that disagree with production / area by more than 5 %, for correction at the source."""
     return q.inconsistent_yields(coerce_yield_numbers(spark, root))
 
 

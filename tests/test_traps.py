@@ -267,15 +267,19 @@ def test_geojson_and_prediction_files(spark, tmp_path):
     assert cl.coerce_yield_numbers(y).collect()[0]["yield"] is None
 
 
-def test_inconsistent_yields_lists_the_worst_first_and_cuts(spark):
+def test_inconsistent_yields_lists_all_rows_the_worst_first(spark):
     rows = [("A", 2000, 5.0, 10.0, 50.0), ("B", 2000, 5.0, 10.0, 60.0), ("C", 2000, 5.0, 10.0, 70.0),
             ("D", 2000, 5.0, 10.0, 52.0), ("E", 2000, 5.0, 0.0, 90.0), ("F", 2000, None, 10.0, 90.0)]
-    typed = spark.createDataFrame(rows, "department string, year int, yield double, area double, production double")
-    assert [r.department for r in q.inconsistent_yields(typed).collect()] == ["C", "B"]
-    assert [r.department for r in q.inconsistent_yields(typed, k=1).collect()] == ["C"]
-
-
-def test_national_yield_trend_weighs_departments_alike(spark):
-    rows = [("A", 2000, 4.0), ("A", 2000, 4.0), ("B", 2000, 7.0), ("B", 2001, None), ("A", 2001, 3.0)]
-    found = st.national_yield_trend(spark.createDataFrame(rows, "nom_dep string, year int, yield double"))
-    assert sorted(map(tuple, found.collect())) == [(2000, 5.5, 2), (2001, 3.0, 1)]
+    rows = [(i, *row) for i, row in enumerate(rows + [("G", 2000, 5.0, 10.0, 40.0)] * 30)]
+    typed = spark.createDataFrame(rows, "unnamed_0 bigint, department string, year int, yield double, area double, production double")
+    found = q.inconsistent_yields(typed).collect()
+    assert [r.department for r in found] == ["C", "B"] + ["G"] * 30
+    assert (found[-1].yield_computed, found[-1].diff_pct) == (4.0, 20.0)
+
+
+def test_national_yield_trend_weighs_rows_alike(spark):
+    rows = [("A ", 2000, 4.0), ("A", 2000, 4.0), ("B", 2000, 7.0), ("B", 2001, None), ("A", 2001, 3.0), ("C", 2001, 9.0)]
+    names = spark.createDataFrame([("A",), ("B",)], "name string")
+    found = st.national_yield_trend(spark.createDataFrame(rows, "department string, year int, yield double"), names).collect()
+    assert sorted(tuple(r)[:4] for r in found) == [(2000, 5.0, 3, 2), (2001, 3.0, 1, 1)]
+    assert {round(r.r_year, 9) for r in found} == {-0.577350269}
