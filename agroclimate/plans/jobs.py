@@ -19,6 +19,7 @@ from agroclimate.operators import cleaning as cl
 from agroclimate.operators import features as ft
 from agroclimate.operators import impact as im
 from agroclimate.operators import modeling as md
+from agroclimate.operators import selection as sel
 from agroclimate.operators.common import attach_scalars, stack
 from agroclimate.session import scoped_dir
 from agroclimate.sources import tables
@@ -249,6 +250,25 @@ def train_and_score(spark: SparkSession, root: str) -> DataFrame:
     return train_and_score_job(spark, f"{base}/gold", f"{base}/models")
 
 
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Validation errors of several kinds of yield model and of the department mean; the best model is kept."""
+    from agroclimate.plans.features import training_split
+
+    return sel.compare_models(training_split(spark, root), out_dir(spark, "compare_models", root))
+
+
+def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Harvests of 2010 to 2014, each predicted from earlier years only."""
+    from agroclimate.plans.features import training_split
+
+    return sel.rolling_backtest(training_split(spark, root), out_dir(spark, "rolling_backtest", root))
+
+
+def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Future yield forecasts with bounds as wide as the errors on past harvests demand."""
+    return sel.forecast_bands(train_and_score(spark, root), rolling_backtest(spark, root))
+
+
 def train_record(spark: SparkSession, root: str) -> DataFrame:
     from agroclimate.plans.features import training_split
 
