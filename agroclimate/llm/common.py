@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
@@ -14,11 +16,54 @@ from agroclimate.session import fresh_dir
 WHITESPACE = " \t\n\x0b\x0c\r"
 
 
-def shared_table(df: DataFrame, name: str) -> DataFrame:
+#: For rows of some MB: by default Parquet looks at the size of a page and of a row group every hundred rows only.
+LARGE_ROWS = {"parquet.block.size": 1 << 24} | {
+    f"parquet.{part}.size.row.check.{bound}": 1 for part in ("page", "block") for bound in ("min", "max")
+}
+
+
+#: The folder of every table that this process wrote with :func:`shared_table` and still holds.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def shared_table(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and read it back, cutting its lineage."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.options(**options).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[found] = path
+    return found
+
+
+def drop_tables(*tables: DataFrame) -> None:
+    """Delete tables that :func:`shared_table` returned, once nothing that is still to run reads them."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+#: Bits of a map of hashes; 2**27 take 16 MB.
+MAP_BITS = 27
+
+
+def hash_map(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the first bits of the column ``hash``, for :func:`in_map`.
+
+    Spark puts it together in parts of 4 KB. Hashes that share their first bits with one of these count as inside.
+    """
+    place = F.shiftrightunsigned("hash", 64 - MAP_BITS) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    whole = np.zeros((1 << MAP_BITS) // 8, np.uint8)
+    for part, own in hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(bits).collect():  # 16 MB at most
+        whole[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, np.uint8)
+    return whole
+
+
+def in_map(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the unsigned ``hashes`` may be among those of the map."""
+    at = hashes >> np.uint64(64 - MAP_BITS)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def with_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

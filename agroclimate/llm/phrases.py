@@ -19,13 +19,11 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from agroclimate.llm.common import shared_table
+from agroclimate.llm.common import LARGE_ROWS, hash_map, in_map, shared_table
 
 BREAK = b"\xff"  # stands for marks and line ends between pieces; never part of UTF-8
 CLEAN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + b" ")
-CODED = "lang string, sampled boolean, words array<string>, counts array<long>, codes array<int>"
-#: Bits of the map of proposals; 2**27 take 16 MB.
-MAP_BITS = 27
+CODED = "lang string, sampled boolean, words string, counts array<long>, codes binary"
 
 
 def parts_of(text: bytes, size: int) -> Iterator[bytes]:
@@ -37,12 +35,13 @@ def parts_of(text: bytes, size: int) -> Iterator[bytes]:
     yield text[start:]
 
 
-def code_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def code_words(texts: list[bytes]) -> tuple[str, np.ndarray, bytes]:
     """The distinct words of ``texts``, their counts, and the texts as numbers of words (-1 between pieces)."""
     tokens = BREAK.join([b"", *texts]).replace(BREAK, b" %b " % BREAK).split()
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
     codes = coded.indices.to_numpy() - 1
-    return coded.dictionary[1:].cast(pa.string()), np.bincount(codes + 1)[1:], codes
+    words = b" ".join(coded.dictionary.to_pylist()[1:]).decode()
+    return words, np.bincount(codes + 1)[1:], codes.astype(np.int32).tobytes()
 
 
 def coded_texts(docs: DataFrame, lang_col: str, text_col: str, one_in: int, block_bytes: int) -> DataFrame:
@@ -54,9 +53,8 @@ def coded_texts(docs: DataFrame, lang_col: str, text_col: str, one_in: int, bloc
 
         def blocks() -> Iterator[pa.RecordBatch]:
             for (lang, sampled), texts in held.items():
-                row = [pa.array([value]) for value in (lang, sampled)]
-                lists = [pa.array([value], pa.list_(t)) for value, t in zip(code_words(texts), (pa.string(), pa.int64(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays([*row, *lists], ["lang", "sampled", "words", "counts", "codes"])
+                row = (lang, sampled, *code_words(texts))
+                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["lang", "sampled", "words", "counts", "codes"])
             held.clear()
 
         for batch in batches:
@@ -74,8 +72,8 @@ def coded_texts(docs: DataFrame, lang_col: str, text_col: str, one_in: int, bloc
     return docs.select(lang.alias("l"), (F.xxhash64(text) % one_in == 0).alias("s"), text.alias("t")).mapInArrow(run, CODED)
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
 
 
 def extend(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -83,82 +81,84 @@ def extend(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (phrase ^ (phrase >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
 
 
-def places(phrases: np.ndarray) -> np.ndarray:
-    """The bits that stand for phrases, given by their hashes."""
-    return ((phrases ^ (phrases >> np.uint64(29))) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(64 - MAP_BITS)
+def spread(phrases: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with their bits mixed, as the map of proposals needs them."""
+    return (phrases ^ (phrases >> np.uint64(29))) * np.uint64(0xD1342543DE82EF95)
+
+
+def phrase_hashes(phrases: pa.Array) -> np.ndarray:
+    """Hashes of phrases given as words with a space between."""
+    split = pc.split_pattern(phrases, " ")
+    words = split.flatten().dictionary_encode()
+    own = word_hashes(words.dictionary)[words.indices.to_numpy()]
+    first = np.cumsum(size := pc.list_value_length(split).to_numpy()) - size
+    found = own[first]
+    for k in range(1, size.max(initial=0)):
+        longer = np.flatnonzero(size > k)
+        found[longer] = extend(found[longer], own[first[longer] + k])
+    return found
 
 
 def phrase_map(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of ``phrase``; Spark puts it together in parts of 4 KB."""
+    """The bitmap of the column ``phrase``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.zeros(len(batch), np.int64)
-            for row, phrase in enumerate(batch.column(0).to_pylist()):
-                own = word_hashes(phrase.split(" "))[:, None]
-                total = own[0]
-                for word in own[1:]:
-                    total = extend(total, word)
-                found[row] = places(total)[0] + 1
-            yield pa.RecordBatch.from_arrays([pa.array(found)], ["place"])
-
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
-    parts = phrases.select("phrase").mapInArrow(run, "place long").groupBy(F.bitmap_bucket_number("place").alias("part")).agg(bits)
-    whole = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    for part, own in parts.collect():  # at most 2 ** MAP_BITS bits in all
-        whole[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, np.uint8)
-    return whole
+            yield pa.RecordBatch.from_arrays([pa.array(spread(phrase_hashes(batch.column(0))).view(np.int64))], ["hash"])
+
+    return hash_map(phrases.select("phrase").mapInArrow(run, "hash long"))
 
 
 def inside(bitmap: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    at = places(phrases)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return in_map(bitmap, spread(phrases))
+
+
+def count_block(
+    words: pa.Array, codes: np.ndarray, longest: int, proposed: np.ndarray, counted: np.ndarray | None
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """``phrase``, count and ``known`` for the phrases of one block: see :func:`count_phrases`."""
+    own = np.append(word_hashes(words), np.uint64(0))[codes]
+    phrase, is_in = own, inside(proposed, own) & (codes >= 0)
+    was_in = is_in
+    for size in range(2, min(longest, len(codes)) + 1):
+        phrase = extend(phrase[:-1], own[size - 1 :])
+        wanted, known = is_in[:-1] & is_in[1:], inside(proposed, phrase)
+        is_in = wanted & known
+        if counted is not None:
+            before = was_in[:-1] & was_in[1:]
+            wanted, was_in = wanted & ~before, before & inside(counted, phrase)
+        at = np.flatnonzero(wanted)
+        _, first, n = np.unique(phrase[at], return_index=True, return_counts=True)
+        at = at[first]
+        parts = [words.take(pa.array(codes[at + k])) for k in range(size)]
+        yield pc.binary_join_element_wise(*parts, " "), n, known[at]
 
 
 def count_phrases(coded: DataFrame, longest: int, proposed: np.ndarray, counted: np.ndarray | None = None) -> DataFrame:
     """Count all phrases whose parts, one word shorter, are ``proposed``, but for those that ``counted`` admitted before.
 
-    Returns ``lang``, ``phrase``, ``size`` in words, its count ``f`` and whether it is ``known`` as a proposal.
+    Returns ``lang``, ``phrase``, its count ``f`` and whether it is ``known`` as a proposal.
     """
     shared = coded.sparkSession.sparkContext.broadcast((proposed, counted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = shared.value
         for batch in batches:
             for lang, words, codes in zip(*batch.columns):
-                words, codes = words.values, codes.values.to_numpy()
-                own = np.append(word_hashes(words.to_pylist()), np.uint64(0))[codes]
-                phrase, is_in = own, inside(now, own) & (codes >= 0)
-                was_in = is_in if before is not None else None
-                for size in range(2, longest + 1):
-                    if len(phrase) < 2:
-                        break
-                    phrase = extend(phrase[:-1], own[size - 1 :])
-                    wanted = admitted = is_in[:-1] & is_in[1:]
-                    known = inside(now, phrase)
-                    is_in = admitted & known
-                    if before is not None:
-                        old = was_in[:-1] & was_in[1:]
-                        wanted, was_in = admitted & ~old, old & inside(before, phrase)
-                    at = np.flatnonzero(wanted)
-                    _, first, n = np.unique(phrase[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    parts = [words.take(pa.array(codes[at + k])) for k in range(size)]
-                    columns = [
-                        pa.array([lang.as_py()] * len(at), pa.string()), pc.binary_join_element_wise(*parts, " "),
-                        pa.array(np.full(len(at), size, np.int32)), pa.array(n), pa.array(known[at]),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "f", "known"])
-
-    found = coded.select("lang", "words", "codes").mapInArrow(run, "lang string, phrase string, size int, f long, known boolean")
-    return found.groupBy("lang", "phrase", "size", "known").agg(F.sum("f").alias("f"))
+                words = pc.split_pattern(words, " ").values
+                for phrase, n, known in count_block(words, np.frombuffer(codes.as_buffer(), np.int32), longest, *shared.value):
+                    columns = [pa.repeat(lang, len(n)), phrase, pa.array(n), pa.array(known)]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f", "known"])
+
+    found = coded.select("lang", "words", "codes").mapInArrow(run, "lang string, phrase string, f long, known boolean")
+    return found.groupBy("lang", "phrase", "known").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(coded: DataFrame, proposed: np.ndarray, least: int, longest: int) -> DataFrame:
     """All phrases of two to ``longest`` words found ``least`` times or more, whatever is ``proposed`` beside their words."""
     found, counted = None, None
     while True:
-        latest = shared_table(count_phrases(coded, longest, proposed, counted).where(F.col("f") >= least), "frequent-phrases")
+        frequent = count_phrases(coded, longest, proposed, counted).where(F.col("f") >= least)
+        latest = shared_table(frequent.withColumn("size", F.size(F.split("phrase", " "))), "frequent-phrases")
         found = found.unionByName(latest) if found else latest
         missed = latest.where(~F.col("known") & (F.col("size") < longest))
         if missed.isEmpty():
@@ -207,7 +207,7 @@ def collocations(
     top: int = 2000,
     covered: int = 80,
     one_in: int = 8,
-    block_bytes: int = 8_000_000,
+    block_bytes: int = 4_000_000,
 ) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
@@ -218,8 +218,8 @@ def collocations(
     then by phrase. Null texts are empty, a null language is ``und``, and repeated rows count
     each time. One text in ``one_in`` is in the sample; any choice gives the same result.
     """
-    coded = shared_table(coded_texts(docs, lang_col, text_col, one_in, block_bytes), "coded-texts")
-    counts = coded.select("lang", F.inline(F.arrays_zip("words", "counts"))).groupBy("lang", F.col("words").alias("phrase"))
+    coded = shared_table(coded_texts(docs, lang_col, text_col, one_in, block_bytes), "coded-texts", **LARGE_ROWS)
+    counts = coded.select("lang", F.inline(F.arrays_zip(F.split("words", " ").alias("phrase"), "counts"))).groupBy("lang", "phrase")
     every = shared_table(counts.agg(F.sum("counts").alias("f")), "word-counts")
     words = every.where(F.col("f") >= least)
 

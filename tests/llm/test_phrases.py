@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from agroclimate.llm import phrases
+from agroclimate.llm.common import MAP_BITS
 
 
 def sentence(rng: random.Random) -> str:
@@ -61,8 +62,8 @@ def test_no_texts_have_no_collocations(spark):
 def test_counts_do_not_depend_on_the_proposals(spark, texts):
     docs = spark.createDataFrame(texts, "lang string, text string")
     coded = phrases.coded_texts(docs, "lang", "text", 2, 10_000).cache()
-    nothing, everything = (np.full((1 << phrases.MAP_BITS) // 8, bits, np.uint8) for bits in (0, 255))
-    words = coded.select(phrases.F.explode("words").alias("phrase")).distinct()
+    nothing, everything = (np.full((1 << MAP_BITS) // 8, bits, np.uint8) for bits in (0, 255))
+    words = coded.select(phrases.F.explode(phrases.F.split("words", " ")).alias("phrase")).distinct()
     columns = ["lang", "phrase", "f"]
     few, all_ = (
         sorted(map(tuple, phrases.frequent_phrases(coded, start, 20, 4).select(columns).collect()))
