@@ -18,9 +18,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from agroclimate.llm.common import WordCodes, map_texts, same_document, shared_table, with_row
+from agroclimate.llm.common import WordCodes, drop_tables, hash_map, in_map, map_texts, same_document, shared_table, with_row
 from agroclimate.llm.components import smallest_members
 
 
@@ -103,21 +103,47 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
-SKETCH_BITS = 1024
+#: Bytes of a brief sketch, which rules out most chance meetings.
+BRIEF = 256
 MEMBERS = "array<struct<node: bigint, component: bigint, n: bigint, sketch: binary>>"
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """One bit per bucket: whether it holds an odd number of shingles.
+    """One bit per bucket: whether it holds an odd number of shingles. There are four buckets a shingle or more.
 
-    Two sketches differ in at most as many bits as their sets differ in shingles.
+    Two sketches of one length differ in at most as many bits as their sets differ in shingles.
     """
-    counts = np.bincount((mix(shingles) % np.uint64(SKETCH_BITS)).view(np.int64), minlength=SKETCH_BITS)
+    size = 1 << max(10, (4 * len(shingles) - 1).bit_length())
+    counts = np.bincount((mix(shingles) % np.uint64(size)).view(np.int64), minlength=size)
     return np.packbits(counts & 1).tobytes()
 
 
+def of_one_length(sketches: list[bytes], most: int | None = None) -> np.ndarray:
+    """The sketches as rows of 64-bit words, longer ones folded to the length of the shortest, or to ``most`` bytes."""
+    width = min(most or len(sketches[0]), *map(len, sketches))
+    folded = (np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, width // 8)) for own in sketches)
+    return np.stack(list(folded))
+
+
+def possible_links(pairs: DataFrame, nodes: DataFrame, sketch: str, percent: int) -> DataFrame:
+    """The ``pairs`` (``node``, ``hub`` and others) that their sizes and the column ``sketch`` allow to be linked."""
+    schema = pairs.schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, *both = (batch.column(name).to_pylist() for name in ("n", "own", "its"))
+            differing = (int(np.bitwise_count(np.bitwise_xor(*of_one_length(pair))).sum()) for pair in zip(*both))
+            likely = [bits <= (100 - percent) * total // (100 + percent) for total, bits in zip(n, differing)]
+            yield batch.select(schema.names).filter(pa.array(likely, pa.bool_()))
+
+    own = nodes.select("node", F.col("n_shingles").alias("n1"), F.col(sketch).alias("own"))
+    its = nodes.select(F.col("node").alias("hub"), F.col("n_shingles").alias("n2"), F.col(sketch).alias("its"))
+    joined = pairs.join(own, "node").join(its, "hub").withColumn("n", F.col("n1") + F.col("n2"))
+    return joined.select(*schema.names, "n", "own", "its").mapInArrow(run, schema)
+
+
 def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``n_shingles``, two hashes of the whole set, its ``sketch`` and index ``entries`` for every document."""
+    """``n_shingles``, two hashes of the whole set, its ``sketch``, a ``brief`` one, and index ``entries`` for every document."""
 
     def start() -> Callable[[str], list[tuple]]:
         shingler = Shingler(width)
@@ -125,13 +151,36 @@ def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
         def row(text: str) -> list[tuple]:
             own = shingler(text)
             if not len(own):
-                return [(0, 0, 0, b"", [])]
+                return [(0, 0, 0, b"", b"", [])]
             h1, h2 = (int(mix(own ^ np.uint64(s)).sum(dtype=np.uint64).view(np.int64)) for s in (1, 2))
-            return [(len(own), h1, h2, parity_sketch(own), index_entries(own, percent).view(np.int64))]
+            sketch = parity_sketch(own)
+            brief = of_one_length([sketch], BRIEF).tobytes()
+            return [(len(own), h1, h2, sketch, brief, index_entries(own, percent).view(np.int64))]
 
         return row
 
-    return map_texts(docs, "n_shingles long, h1 long, h2 long, sketch binary, entries array<bigint>", start)
+    return map_texts(docs, "n_shingles long, h1 long, h2 long, sketch binary, brief binary, entries array<bigint>", start)
+
+
+def shared_entries(sets: DataFrame) -> DataFrame:
+    """``key`` and ``node`` (``h1``) for the index entries that different sets share.
+
+    Most entries belong to one set alone. A bitmap of the shared ones keeps them from being shuffled a second time.
+    """
+    entries = sets.select(F.explode("entries").alias("key"), "h1")
+    keys = entries.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high")
+    keys = shared_table(keys.select("key"), "shared-keys")
+    bitmap = sets.sparkSession.sparkContext.broadcast(hash_map(keys.withColumnRenamed("key", "hash")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("entries")
+            own = found.flatten().to_numpy()
+            node = np.repeat(batch.column("h1").to_numpy(), np.diff(found.offsets.to_numpy()))
+            at = np.flatnonzero(in_map(bitmap.value, own.view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(own[at]), pa.array(node[at])], ["key", "node"])
+
+    return sets.select("entries", "h1").mapInArrow(run, "key long, node long").join(keys, "key", "left_semi").distinct()
 
 
 def shared_groups(members: DataFrame) -> DataFrame:
@@ -144,21 +193,23 @@ def shared_groups(members: DataFrame) -> DataFrame:
 
 
 def hub_pairs(groups: DataFrame) -> DataFrame:
-    """``node`` and ``hub`` for every group: the member that shares most with others.
+    """``node`` and ``hub`` for every group: the member that shares most with others. ``is_first`` marks a node's best hub.
 
     All steps are maxima, sums and joins, so a key with very many members is summed up early and
     may be split over tasks.
     """
     weight = groups.groupBy("node").agg(F.sum(F.log2("size")).alias("weight"))
     hubs = groups.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("best"))
-    pairs = groups.join(hubs, "key").select("node", F.col("best.node").alias("hub"))
-    return pairs.where("node != hub").distinct()
+    pairs = groups.join(hubs, "key").where("node != best.node").groupBy("node", "best").agg(F.lit(1).alias("n"))
+    first = pairs.groupBy("node").agg(F.max("best").alias("top"))
+    return pairs.join(first, "node").select("node", F.col("best.node").alias("hub"), (F.col("best") == F.col("top")).alias("is_first"))
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``node``, ``hub`` whose sets of ``shingles`` reach the threshold, as ``a``, ``b``."""
-    own = sets.select("node", F.col("shingles").alias("own"))
-    hub = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("its"))
+    # the sets are long, so those without a pair go before any shuffle
+    own = sets.join(pairs.select("node").distinct(), "node", "left_semi").select("node", F.col("shingles").alias("own"))
+    hub = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("its")).join(pairs.select("hub").distinct(), "hub", "left_semi")
     common = F.size(F.array_intersect("own", "its"))
     enough = 100 * common >= percent * (F.size("own") + F.size("its") - common)
     return pairs.join(own, "node").join(hub, "hub").where(enough).select(F.col("node").alias("a"), F.col("hub").alias("b"))
@@ -167,7 +218,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def close_members(members: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of different components that size and sketch allow to be linked."""
     node, component, n = (members.field(k).to_numpy() for k in range(3))
-    bits = np.frombuffer(b"".join(members.field(3).to_pylist()), np.uint64).reshape(len(node), -1)
+    bits = of_one_length(members.field(3).to_pylist())
     left, right = [], []
     for i in range(len(node) - 1):
         rest = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
@@ -186,7 +237,7 @@ def open_pairs(groups: DataFrame, nodes: DataFrame, found: DataFrame, percent: i
     by sketch, in blocks of about ``block`` members a side, so that no task holds a whole group.
     """
     known = nodes.join(found, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), F.col("n_shingles").alias("n"), "sketch"
+        "node", F.coalesce("component", "node").alias("component"), F.col("n_shingles").alias("n"), F.col("brief").alias("sketch")
     )
     labelled = groups.where("size > 2").join(known.select("node", "component"), "node")
     parts = labelled.groupBy("key", "component").agg(F.count("*").alias("n_part"))
@@ -225,6 +276,29 @@ def open_pairs(groups: DataFrame, nodes: DataFrame, found: DataFrame, percent: i
     return cells.mapInArrow(run, "node long, hub long").distinct()
 
 
+def joined_links(pairs: DataFrame, links: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """``links`` and as many of the ``pairs`` that reach the threshold as it takes to join what they join.
+
+    Of the pairs between two components one is tried first, then eight, then all that are still open: most near copies are
+    joined by the first, and no pair inside a component has to be compared.
+    """
+    for tried in (1, 8, None):
+        found = smallest_members(links)
+        known = found.select(F.col("node").alias("hub"), F.col("component").alias("its"))
+        own, its = F.coalesce("component", "node"), F.coalesce("its", "hub")
+        labelled = pairs.join(found, "node", "left").join(known, "hub", "left")
+        still = labelled.where(own != its).select("node", "hub", F.least(own, its).alias("low"), F.greatest(own, its).alias("high"))
+        if tried:
+            turn = F.row_number().over(Window.partitionBy("low", "high").orderBy(F.xxhash64("node", "hub")))
+            still = still.withColumn("turn", turn).where(F.col("turn") <= tried)
+        still = shared_table(still.select("node", "hub"), "open-pairs")
+        if still.isEmpty():
+            break
+        pairs = pairs.join(still, ["node", "hub"], "left_anti")
+        links = shared_table(links.unionByName(verified_links(still, shingles, percent)), "similar-links")
+    return links
+
+
 def similar_components(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90
 ) -> DataFrame:
@@ -237,19 +311,20 @@ def similar_components(
     Where ids repeat, components may share a name; ``component`` tells them apart (null: a text without words).
     """
     texts = with_row(docs, id_col, text_col).select("doc", "text_key", "text")
-    sets = shared_table(set_table(texts, width, percent), "shingle-sets")
+    indexed = shared_table(set_table(texts, width, percent), "shingle-sets")
+    sets = shared_table(indexed.drop("sketch", "brief", "entries"), "document-sets")
     equal = ["n_shingles", "h1", "h2"]
-    classes = sets.where("n_shingles > 0").groupBy(*equal)
+    classes = indexed.where("n_shingles > 0").groupBy(*equal)
     nodes = shared_table(
         classes.agg(
             F.min("doc").alias("least"),
             F.min(F.struct("doc", "text_key")).alias("one"),
-            F.first("sketch").alias("sketch"),
-            F.first("entries").alias("entries"),
+            *(F.first(name).alias(name) for name in ("sketch", "brief")),
         ).withColumnRenamed("h1", "node"),
         "distinct-sets",
     )
-    groups = shared_table(shared_groups(nodes.select(F.explode("entries").alias("key"), "node")), "similar-groups")
+    groups = shared_table(shared_groups(shared_table(shared_entries(indexed), "shared-entries")), "similar-groups")
+    drop_tables(indexed)
 
     def start() -> Callable[[str], list[tuple]]:
         shingler = Shingler(width)
@@ -259,9 +334,15 @@ def similar_components(
     held = texts.join(ones, same_document(texts, ones)).select("node", "text").dropDuplicates(["node"])
     shingles = shared_table(map_texts(held, "shingles array<bigint>", start), "candidate-shingles")
 
-    near_hub = shared_table(verified_links(hub_pairs(groups), shingles, percent), "similar-links")
-    pairs = open_pairs(groups, nodes, smallest_members(near_hub), percent)
-    links = near_hub.unionByName(verified_links(pairs, shingles, percent))
+    def likely(pairs: DataFrame) -> DataFrame:
+        few = shared_table(possible_links(pairs, nodes, "brief", percent), "possible-links")
+        return shared_table(possible_links(few, nodes, "sketch", percent), "possible-links")
+
+    near_hub = likely(shared_table(hub_pairs(groups), "hub-pairs"))
+    links = shared_table(verified_links(near_hub.where("is_first"), shingles, percent), "similar-links")
+    links = joined_links(near_hub.where("NOT is_first").select("node", "hub"), links, shingles, percent)
+    links = joined_links(likely(open_pairs(groups, nodes, smallest_members(links), percent)), links, shingles, percent)
+    drop_tables(shingles)
 
     joined = nodes.join(smallest_members(links), "node", "left").withColumn("c", F.coalesce("component", "node"))
     names = joined.groupBy("c").agg(F.min("least").alias("component_id"))
