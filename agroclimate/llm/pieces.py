@@ -77,7 +77,10 @@ def build_tokenizer(model: protobuf.ModelProto) -> Tokenizer:
 
 
 class Codec:
-    """Encodes and decodes whole texts; ``differing`` holds the words on which the libraries disagree."""
+    """Encodes and decodes whole texts.
+
+    ``differing`` holds the words on which the libraries disagree, ``lossy`` those that do not decode to themselves.
+    """
 
     def __init__(self, data: bytes):
         model = parse_model(data)
@@ -86,18 +89,24 @@ class Codec:
         # a space at the end of a text is a word of its own, which SentencePiece only gives after another one
         self.last_space = self.original.encode("a ")[len(self.original.encode("a")) :]
         self.differing: set[str] = set()
+        self.lossy: set[str] = set()
         self.codes = WordCodes(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         found = self.tokenizer.encode_batch(words, add_special_tokens=False)
         expected = self.original.encode([word[1:] for word in words], num_threads=1)
+        decoded = self.tokenizer.decode_batch([word.ids for word in found], skip_special_tokens=False)
+        self.lossy.update(word for word, back in zip(words, decoded) if back != word[1:])
         for word, ours, theirs in zip(words, found, expected):
             if ours.ids != (self.last_space if word == " " else theirs):
                 self.differing.add(word)
             yield np.array(ours.ids, "<i4").tobytes()
 
-    def encode(self, text: str) -> tuple[np.ndarray, bool]:
-        """The ids of ``text``, and whether both libraries give them."""
+    def encode(self, text: str) -> tuple[np.ndarray, bool, bool]:
+        """The ids of ``text``, whether both libraries give them, and whether they decode to the text.
+
+        No piece and no character reaches across the start of a word, so a text decodes as its words do.
+        """
         if not text:
             words = []
         elif "  " in f" {text}":
@@ -105,7 +114,7 @@ class Codec:
         else:
             words = [f" {word}" for word in text.split(" ")]
         ids = np.frombuffer(b"".join(self.codes(words)), "<i4")
-        return ids, not self.differing or self.differing.isdisjoint(words)
+        return ids, *(not odd or odd.isdisjoint(words) for odd in (self.differing, self.lossy))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; the marker character itself comes back as a space."""
@@ -125,8 +134,8 @@ def encode_documents(docs: DataFrame, model: bytes, *, id_col: str = "doc_id", t
         codec = Codec(shared.value)
 
         def row(text: str) -> list[tuple]:
-            ids, parity = codec.encode(text)
-            return [(len(ids), zlib.crc32(ids.tobytes()), parity, codec.decode(ids) == text, ids)]
+            ids, parity, round_trip = codec.encode(text)
+            return [(len(ids), zlib.crc32(ids.tobytes()), parity, round_trip, ids)]
 
         return row
 
