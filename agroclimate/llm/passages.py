@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
-from agroclimate.llm.common import map_texts, shared_table, with_row
+from agroclimate.llm.common import drop_tables, map_texts, shared_table, with_row
 
 ANCHOR = 100
 #: Texts are read in parts of this many bytes, so that a position fits the low bits of an anchor's rank.
@@ -130,8 +130,10 @@ def verified(text: bytes, x: np.ndarray, y: np.ndarray, length: int) -> bool:
     return all(text[x[i] : x[j] + length] == text[y[i] : y[j] + length] for i, j in zip(new, ends))
 
 
-def repeated_starts(groups: np.ndarray, anchors: np.ndarray, stretch: list[bytes], length: int) -> list[np.ndarray]:
-    """For every stretch, the run starts in it that another stretch of its group repeats.
+def repeated_starts(
+    groups: np.ndarray, anchors: np.ndarray, stretch: list[bytes], length: int, keep_first: bool = False
+) -> list[np.ndarray]:
+    """For every stretch, the run starts in it that another stretch of its group repeats, or an earlier one with ``keep_first``.
 
     ``anchors`` are the places of the anchor in the stretches. Only runs with the anchor at the same
     place can be equal, so that those form the blocks to be sorted.
@@ -156,7 +158,9 @@ def repeated_starts(groups: np.ndarray, anchors: np.ndarray, stretch: list[bytes
     else:
         raise ArithmeticError("hashes of different passages collide for every base")
     hit = np.zeros(len(starts), bool)
-    hit[order[equal]] = hit[order[equal + 1]] = True
+    hit[order[equal + 1]] = True
+    if not keep_first:
+        hit[order[equal]] = True
     found = np.sort(starts[hit])
     cuts = np.searchsorted(found, begins)
     return [own - begin for own, begin in zip(np.split(found, cuts[1:]), begins)]
@@ -170,7 +174,7 @@ def as_spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), (starts[np.append(new[1:], len(starts)) - 1] + length).tolist()))
 
 
-def sorted_repeats(pieces: DataFrame, length: int, batch: int = 2000) -> DataFrame:
+def sorted_repeats(pieces: DataFrame, length: int, keep_first: bool = False, batch: int = 2000) -> DataFrame:
     """Spans ``text_key``, ``from``, ``to`` that the suffix sort finds among stretches with equal anchors."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
@@ -178,7 +182,7 @@ def sorted_repeats(pieces: DataFrame, length: int, batch: int = 2000) -> DataFra
         groups = np.unique(np.array(anchors), return_inverse=True)[1]
         out = [
             (key, first + a, first + b)
-            for key, first, starts in zip(keys, firsts, repeated_starts(groups, np.array(offsets), texts, length))
+            for key, first, starts in zip(keys, firsts, repeated_starts(groups, np.array(offsets), texts, length, keep_first))
             for a, b in as_spans(starts, length)
         ]
         columns = zip(*out) if out else ([], [], [])
@@ -196,10 +200,10 @@ def sorted_repeats(pieces: DataFrame, length: int, batch: int = 2000) -> DataFra
             yield solve(held)
 
     grouped = pieces.select("anchor", "text_key", "first", "offset", "piece").repartition("anchor")
-    return grouped.sortWithinPartitions("anchor").mapInArrow(run, "text_key long, `from` long, `to` long")
+    return grouped.sortWithinPartitions("anchor", "text_key", "first").mapInArrow(run, "text_key long, `from` long, `to` long")
 
 
-def counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
+def counted_repeats(pieces: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
     """The same spans as :func:`sorted_repeats`, run by run, by counting 128-bit hashes of the runs.
 
     For anchors with so many different surroundings that one task should not sort them.
@@ -209,8 +213,10 @@ def counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
     runs = pieces.select("text_key", "first", "piece", begin).select(
         F.xxhash64(run).alias("h1"), F.xxhash64(F.lit(1), run).alias("h2"), "text_key", F.expr("first + begin").alias("from")
     )
-    repeated = runs.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1")
-    return runs.join(repeated, ["h1", "h2"]).select("text_key", "from", (F.col("from") + length).alias("to"))
+    first = F.min(F.struct("text_key", "from")).alias("one")
+    repeated = runs.groupBy("h1", "h2").agg(F.count("*").alias("n"), first).where("n > 1")
+    later = F.struct("text_key", "from") != F.col("one") if keep_first else F.lit(True)
+    return runs.join(repeated, ["h1", "h2"]).where(later).select("text_key", "from", (F.col("from") + length).alias("to"))
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
@@ -224,8 +230,11 @@ def merged_spans(spans: DataFrame) -> DataFrame:
     return joined.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("spans"))
 
 
-def repeated_spans(texts: DataFrame, length: int, most_sorted: int = 1000) -> DataFrame:
-    """Spans of every text (``text_key``, ``text``) whose runs of ``length`` bytes occur elsewhere too."""
+def repeated_spans(texts: DataFrame, length: int, keep_first: bool = False, most_sorted: int = 1000) -> DataFrame:
+    """Spans of every text (``text_key``, ``text``) whose runs of ``length`` bytes occur elsewhere too.
+
+    With ``keep_first`` one occurrence of each run is left out, the first by ``text_key`` and place.
+    """
 
     def start() -> Callable[[str], Iterator[tuple]]:
         return lambda text: stretches(text.encode(), length)
@@ -235,11 +244,13 @@ def repeated_spans(texts: DataFrame, length: int, most_sorted: int = 1000) -> Da
     # written, so that the join reads both sides as they are shuffled and can split a frequent anchor
     shared = shared_table(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
     live = shared_table(found.join(shared.select("anchor"), "anchor"), "repeated-anchors")
+    drop_tables(found, shared)
     classes = live.groupBy("anchor", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "first", "last", "offset")).alias("one")
     )
     classes = shared_table(classes, "passage-classes")
-    whole = live.join(classes.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(
+    later = F.struct("text_key", "first", "last", "offset") != F.col("one") if keep_first else F.lit(True)
+    whole = live.join(classes.where("n > 1").select("anchor", "stretch", "one"), ["anchor", "stretch"]).where(later).select(
         "text_key", F.col("first").alias("from"), (F.col("last") + length).alias("to")
     )
 
@@ -260,27 +271,31 @@ def repeated_spans(texts: DataFrame, length: int, most_sorted: int = 1000) -> Da
 
         return pieces_of
 
-    ones = texts.join(wanted, "text_key").dropDuplicates(["text_key"])
+    # what is joined to the texts grows with them, so it is never broadcast
+    ones = texts.join(wanted.hint("merge"), "text_key").dropDuplicates(["text_key"])
     added = "anchor long, n_classes long, first long, offset long, piece binary"
     pieces = shared_table(map_texts(ones, added, cut, using="places", flush=5000), "passage-pieces")
     few = F.col("n_classes") <= most_sorted
-    partly = sorted_repeats(pieces.where(few), length).unionByName(counted_repeats(pieces.where(~few), length))
-    return shared_table(merged_spans(whole.unionByName(partly).distinct()), "repeated-spans")
+    partly = sorted_repeats(pieces.where(few), length, keep_first).unionByName(counted_repeats(pieces.where(~few), length, keep_first))
+    spans = shared_table(merged_spans(whole.unionByName(partly).distinct()), "repeated-spans")
+    drop_tables(live, classes, pieces)
+    return spans
 
 
 def drop_repeated_passages(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 400
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 400, keep_first: bool = False
 ) -> DataFrame:
     """``row`` (the given columns), ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept`` of every document.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts anywhere else, in the same
     document or another; overlapping repeats count. Texts are UTF-8 bytes, null is empty, repeated
-    rows are separate documents. ``kept`` may begin or end within a character.
+    rows are separate documents. ``kept`` may begin or end within a character. With ``keep_first`` one
+    occurrence of every repeated string stays; equal documents keep the same ones.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"passages must have at least {2 * ANCHOR} bytes")
     rows = with_row(docs, id_col, text_col)
-    spans = repeated_spans(rows.select("text_key", "text"), length)
+    spans = repeated_spans(rows.select("text_key", "text"), length, keep_first)
     size = F.octet_length("text").cast("long")
     cuts = F.coalesce("spans", F.array().cast("array<struct<from: bigint, to: bigint>>"))
     before = F.concat(F.array(F.lit(0).cast("long")), F.transform("cuts", lambda s: s["to"]))
@@ -290,7 +305,7 @@ def drop_repeated_passages(
     piece = lambda gap: F.substring(own, (gap["a"] + 1).cast("int"), (gap["b"] - gap["a"]).cast("int"))
     kept = F.aggregate(gaps, F.lit(b""), lambda done, gap: F.concat(done, piece(gap)))
     return (
-        rows.join(spans, "text_key", "left")
+        rows.join(spans.hint("merge"), "text_key", "left")
         .withColumn("cuts", cuts)
         .select(
             "row",

@@ -89,6 +89,24 @@ def test_counting_and_sorting_find_the_same_passages(docs):
     assert sorted(by_sort.collect()) == sorted(by_count.collect())
 
 
+@pytest.mark.parametrize("most_sorted", [0, 1000])
+def test_one_occurrence_of_a_passage_may_stay(spark, most_sorted):
+    rng = random.Random(2)
+    shared = [prose(rng, 90), prose(rng, 90)]
+    own = [f"{prose(rng, 60)} {shared[i % 2]} {prose(rng, 60)} {shared[0] if i == 4 else ''}".encode() for i in range(6)]
+    rows = spark.createDataFrame([(i, text.decode()) for i, text in enumerate(own)], "text_key long, text string")
+    length, left = 200, {}
+    for row in passages.repeated_spans(rows, length, True, most_sorted).collect():
+        left[row.text_key] = [(span["from"], span["to"]) for span in row.spans]
+    runs, kept = Counter(), Counter()
+    for i, text in enumerate(own):
+        for at in range(len(text) - length + 1):
+            runs[text[at : at + length]] += 1
+            kept[text[at : at + length]] += not any(at < end and start < at + length for start, end in left.get(i, []))
+    assert max(kept.values()) == 1 and max(runs.values()) == 4
+    assert all(passage.encode() in b"".join(text for i, text in enumerate(own) if i < 2) for passage in shared) and left.keys() == {2, 3, 4, 5}
+
+
 def test_suffix_order_is_that_of_python():
     text = bytes(random.Random(1).choices(b"ab", k=600))
     starts = np.arange(500)
@@ -181,8 +199,15 @@ def test_pieces_decode_to_the_text(docs, nothing, texts):
 def test_pieces_are_those_of_sentencepiece_with_a_space_at_the_end():
     codec = pieces.Codec(tokenizer_file("piece_bpe_32k.model").read_bytes())
     for text in ("one trailing space ", "two  ", " ", "wörd 한국\n "):
-        ids, parity = codec.encode(text)
-        assert (ids.tolist(), parity, codec.decode(ids)) == (codec.original.encode(text), True, text)
+        ids, parity, round_trip = codec.encode(text)
+        assert (ids.tolist(), parity, round_trip, codec.decode(ids)) == (codec.original.encode(text), True, True, text)
+
+
+def test_texts_decode_as_their_words_do(texts):
+    codec = pieces.Codec(tokenizer_file("piece_bpe_32k.model").read_bytes())
+    for text in [text or "" for _, text in texts] + ["a \u2581b", "\u2581", "  \n \U0001f600x\x00 ", "\ufb01n ½"]:
+        ids, _, round_trip = codec.encode(text)
+        assert round_trip == (codec.decode(ids) == text)
 
 
 def test_top_inner_products_match_brute_force(spark):
