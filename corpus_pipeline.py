@@ -39,8 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes that occur elsewhere; characters cut in two become U+FFFD."""
-    found = passages.drop_repeated_passages(docs)
+    """Documents without passages of 400 bytes that occur elsewhere, but for one occurrence of each.
+
+    Characters cut in two become U+FFFD.
+    """
+    found = passages.drop_repeated_passages(docs, keep_first=True)
     return with_text(found.withColumn("left", F.make_valid_utf8(F.col("kept").cast("string"))), "left", docs.columns)
 
 
