@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroclimate.config import FUTURE_SCENARIOS, HISTORICAL, LAST_TRAINING_YEAR, SEED
+from agroclimate.config import HISTORICAL, LAST_TRAINING_YEAR, SEED
 from agroclimate.functions.numbers import strip_space
 from agroclimate.operators import cleaning as cl
 from agroclimate.operators import features as ft
@@ -95,7 +95,7 @@ def train_and_score_job(spark: SparkSession, gold_dir: str, target: str, seed: i
     """Fit, evaluate, refit on both splits, score every future row, save model and exports."""
     train = spark.read.parquet(f"{gold_dir}/training")
     valid = spark.read.parquet(f"{gold_dir}/validation")
-    future = spark.read.parquet(f"{gold_dir}/scenarios").filter(F.col("scenario").isin(list(FUTURE_SCENARIOS)))
+    future = spark.read.parquet(f"{gold_dir}/scenarios")
     both = train.unionByName(valid)
     labels = md.department_labels(both)
     first = md.fit_regressor(train, labels, seed=seed)
@@ -163,7 +163,9 @@ def notebook_holdout_job(
     _, best = md.select_rounds(train, valid, seed=seed)
     both = train.unionByName(valid)
     fills = md.fitted_fills(both)
-    model = md.notebook_pipeline(fills, best + 1, seed=seed).fit(both.persist())
+    held = both.persist()
+    model = md.notebook_pipeline(fills, best + 1, seed=seed).fit(held)
+    held.unpersist()
     model.write().overwrite().save(f"{target}/pipeline")
     preds = model.transform(test).select("nom_dep", "year", F.col("yield").alias("y_true"), F.col("prediction").alias("y_pred"))
     path = write_table(preds, f"{target}/holdout_predictions")

@@ -17,7 +17,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 
 
 def export_delimited(df: DataFrame, path: str, partition_by: Sequence[str] = (), sep: str = ",") -> str:
-    """Headed delimited files, one folder per value of ``partition_by`` (for example per scenario)."""
+    """Headed delimited files: one folder with one file per value of ``partition_by`` (for example per scenario)."""
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").option("header", True).option("sep", sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
