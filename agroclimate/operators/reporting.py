@@ -145,3 +145,23 @@ def region_year_values(typed: DataFrame, regions: DataFrame, year: int = 2014, s
     return j.select(
         "feature_index", "nom", "name_key", "value", F.coalesce(F.col("_hit"), F.lit(False)).alias("matched")
     )
+
+
+def verify_forecasts(recovered: DataFrame, forecasts: DataFrame, last_past: int = 2014) -> DataFrame:
+    """Per scenario, the errors of its forecasts on harvests after ``last_past``, and those of expecting the past mean.
+
+    Departments are matched by the dashboard form of their names; blank names are left out. Scenarios without
+    a forecast that can be checked keep a row with ``n`` 0.
+    """
+    named = with_normalized(recovered.where("yield IS NOT NULL AND year IS NOT NULL"), "department", "dashboard", "dep")
+    harvests = named.where("dep != ''").groupBy("dep", "year").agg(F.avg("yield").alias("harvest"))
+    past = harvests.filter(F.col("year") <= last_past).groupBy("dep").agg(F.avg("harvest").alias("past"))
+    later = with_normalized(forecasts.filter(F.col("year") > last_past), "department", "dashboard", "dep").where("dep != ''")
+    expected = later.groupBy("scenario", "dep", "year").agg(F.avg("yield_pred").alias("forecast"))
+    gap, base = F.col("forecast") - F.col("harvest"), F.col("past") - F.col("harvest")
+    errors = expected.join(harvests, ["dep", "year"]).join(past, "dep").groupBy("scenario").agg(
+        F.count("*").alias("n"), F.avg(gap).alias("bias"), F.avg(F.abs(gap)).alias("mae"),
+        F.sqrt(F.avg(gap * gap)).alias("rmse"), F.sqrt(F.avg(base * base)).alias("past_rmse"),
+    )
+    every = forecasts.select("scenario").distinct().join(errors, "scenario", "left")
+    return every.withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))

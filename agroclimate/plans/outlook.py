@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from agroclimate.operators import analogues as an
 from agroclimate.operators import anomalies as am
 from agroclimate.operators import features as ft
-from agroclimate.plans.cleaning import silver_climate_frame, silver_yield_frame
+from agroclimate.operators import reporting as rp
+from agroclimate.plans.cleaning import recover_yield, silver_climate_frame, silver_yield_frame
 from agroclimate.plans.features import gold_features, training_split
+from agroclimate.sources import loaders, tables
 
 
 def gold_with_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +46,8 @@ def precip_unit_check(spark: SparkSession, root: str) -> DataFrame:
 def climate_analogues(spark: SparkSession, root: str) -> DataFrame:
     """The department whose past climate is most like each department's future, with the yields of both."""
     return an.climate_analogues(gold_with_readings(spark, root), silver_yield_frame(spark, root))
+
+
+def verify_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Exported forecasts against the harvests reported since 2015, and against each department's past mean."""
+    return rp.verify_forecasts(recover_yield(spark, root), loaders.load_forecasts(tables.forecasts(spark, root)))

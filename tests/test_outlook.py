@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agroclimate.config import GOLD_FEATURES
 from agroclimate.operators import analogues as an
 from agroclimate.operators import anomalies as am
+from agroclimate.operators import reporting as rp
 
 GOLD = "scenario string, nom_dep string, year int, " + ", ".join(f"{c} double" for c in GOLD_FEATURES) + ", n_temp_max long, n_precip long"
 
@@ -102,3 +103,15 @@ def test_no_analogues_without_varied_pasts(spark):
     assert an.climate_analogues(gold, yields).count() == 0
     varied = gold.withColumns({c: F.when(F.col("nom_dep") == "A", 1.0).otherwise(2.0) for c in an.ANALOGUE_FEATURES})
     assert [tuple(r)[2:] for r in an.climate_analogues(varied, yields).collect()] == [("A", 0.0, 0.0, 3.0, 3.0)]
+
+
+def test_forecasts_against_later_harvests(spark):
+    harvests = [("Côte-Nord", 2013, 4.0), ("cote_nord ", 2014, 6.0), ("Cote_Nord", 2015, 5.0), ("COTE NORD", 2016, 7.0), (" ", 2015, 9.0), ("B", 2015, 1.0)]
+    forecasts = [("s1", "Cote_Nord", 2015, 6.0), ("s1", "Cote_Nord", 2016, 6.0), ("s1", "B", 2015, 3.0), ("s1", "", 2015, 3.0), ("s2", "Z", 2015, 1.0)]
+    found = rp.verify_forecasts(
+        spark.createDataFrame(harvests, "department string, year int, yield double"),
+        spark.createDataFrame(forecasts, "scenario string, department string, year int, yield_pred double"),
+    )
+    rows = {r.scenario: tuple(r)[1:] for r in found.collect()}
+    assert rows["s1"][:4] == (2, 0.0, 1.0, 1.0) and math.isclose(rows["s1"][4], 2**0.5)
+    assert rows["s2"] == (0, None, None, None, None)
