@@ -225,6 +225,31 @@ def precip_units(
     return yearly.groupBy("scenario").agg(F.array(*pairs).alias("_s")).select("scenario", F.inline("_s"))
 
 
+def season_periods(last_month: int = GROWING_MONTHS[-1]) -> dict[str, tuple[int, ...]]:
+    """The months that tell about a harvest up to ``last_month``: the winter before it, then each month of growth."""
+    winter = {"winter": WINTER_PREV_MONTHS + WINTER_CURR_MONTHS}
+    return winter | {f"month_{m}": (m,) for m in GROWING_MONTHS if m <= last_month}
+
+
+def season_measures(last_month: int = GROWING_MONTHS[-1]) -> list[str]:
+    """The columns of :func:`season_weather` that are known at the end of ``last_month``."""
+    return [f"{name}_{period}" for period in season_periods(last_month) for name in ("precip", "temp_max", "temp_mean")]
+
+
+def season_weather(silver: DataFrame) -> DataFrame:
+    """Per department and harvest year, mean historical readings of the winter before and of each month of growth.
+
+    Days from September on count for the next year's harvest. A period without readings is null.
+    """
+    month = F.month("time")
+    season = F.year("time") + F.when(month >= WINTER_PREV_MONTHS[0], 1).otherwise(0)
+    means = [
+        F.avg(F.when(month.isin(*months), F.col(name))).alias(f"{name}_{period}")
+        for period, months in season_periods().items() for name in ("precip", "temp_max", "temp_mean")
+    ]
+    return silver.filter(F.col("scenario") == HISTORICAL).groupBy("nom_dep", season.alias("year")).agg(*means)
+
+
 def training_split(
     silver_yields: DataFrame, gold: DataFrame, last_train_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:

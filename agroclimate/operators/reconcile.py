@@ -268,3 +268,18 @@ def align_names(departments: DataFrame, lookup: DataFrame) -> DataFrame:
     j = keyed.join(keys, keyed["dep_norm"] == keys["name_key"], "left").drop("name_key")
     return j.withColumn("matched", F.col("department_geo").isNotNull())
 
+
+def rescue_yields(recovered: DataFrame, gold: DataFrame) -> DataFrame:
+    """Harvests without climate only because the climate feed spells their department differently.
+
+    Names are compared under the dashboard profile. A harvest is rescued if exactly one name of the historical climate
+    matches and has that year; names that fold to nothing match none.
+    """
+    climate = gold.filter(F.col("scenario") == HISTORICAL).select("nom_dep", "year")
+    complete = F.col("department").isNotNull() & F.col("year").isNotNull() & F.col("yield").isNotNull()
+    lost = recovered.filter(complete).join(climate.withColumnRenamed("nom_dep", "department"), ["department", "year"], "left_anti")
+    forms = with_normalized(climate.select("nom_dep").distinct(), "nom_dep", "dashboard", "_form").filter(F.col("_form") != "")
+    single = forms.groupBy("_form").agg(F.min("nom_dep").alias("nom_dep"), F.count("*").alias("_n")).filter(F.col("_n") == 1)
+    found = with_normalized(lost, "department", "dashboard", "_form").join(single, "_form").join(climate, ["nom_dep", "year"], "left_semi")
+    return found.select("unnamed_0", "department", "nom_dep", "year", "yield")
+

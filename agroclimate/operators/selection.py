@@ -10,9 +10,10 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agroclimate.config import GOLD_FEATURES, SEED
+from agroclimate.config import GOLD_FEATURES, GROWING_MONTHS, SEED
 from agroclimate.operators import modeling as md
 from agroclimate.operators.common import attach_scalars
+from agroclimate.operators.features import season_measures
 from agroclimate.operators.quantiles import covering_value
 from agroclimate.sources.sinks import write_table
 
@@ -106,6 +107,37 @@ def rolling_backtest(rows: DataFrame, target: str, years: Iterable[int] = range(
     return found
 
 
+def in_season_outlook(
+    rows: DataFrame, weather: DataFrame, target: str, months: Iterable[int] = GROWING_MONTHS, kind: str = "linear_regression", seed: int = SEED
+) -> DataFrame:
+    """Predict the validation harvests at the end of each of ``months`` from the weather until then.
+
+    ``rows`` come from the training split, ``weather`` from :func:`~agroclimate.operators.features.season_weather`. Weather
+    that is missing counts as average. Writes the predictions to ``{target}/predictions`` and the errors of each month
+    to ``{target}/metrics``.
+    """
+    spark = rows.sparkSession
+    known = rows.select("nom_dep", "year", "yield", "split").join(weather, ["nom_dep", "year"], "left")
+    # forests draw samples by row position, so the order of rows has to be the same in every run
+    known = spark.read.parquet(write_table(known.orderBy("nom_dep", "year", "yield"), f"{target}/rows"))
+    train, valid = (known.where(F.col("split") == name).drop("split") for name in ("train", "validation"))
+    if train.isEmpty():
+        raise ValueError("there are no training rows to fit a model on")
+    found = spark.createDataFrame([], "cutoff_month int, nom_dep string, year int, yield double, prediction double")
+    months = list(months)
+    for month in months:
+        model = candidate_pipeline(train, candidates(seed)[kind], season_measures(month)).fit(train)
+        own = md.predict(model, valid, ["nom_dep", "year", "yield"])
+        found = found.unionByName(own.withColumn("cutoff_month", F.lit(month)))
+    found = spark.read.parquet(write_table(found, f"{target}/predictions"))
+    metrics = spark.createDataFrame([], "cutoff_month int, n bigint, " + ", ".join(f"{name} double" for name in METRICS))
+    for month in months:
+        own = md.regression_metrics(found.where(F.col("cutoff_month") == month), "yield", "prediction")
+        metrics = metrics.unionByName(own.withColumn("cutoff_month", F.lit(month)))
+    write_table(metrics, f"{target}/metrics")
+    return found
+
+
 def forecast_bands(forecasts: DataFrame, past: DataFrame, share: float = 0.8) -> DataFrame:
     """``forecasts`` with a lower and an upper bound that ``share`` of the ``past`` predictions would have kept."""
     errors = past.select(F.abs(F.col("yield") - F.col("prediction")).alias("error"))

@@ -266,6 +266,15 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     return sel.rolling_backtest(training_split(spark, root), out_dir(spark, "rolling_backtest", root))
 
 
+def in_season_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Harvests predicted at the end of each month from March to July, to learn how early they are predictable."""
+    from agroclimate.plans.cleaning import silver_climate_frame
+    from agroclimate.plans.features import training_split
+
+    weather = ft.season_weather(silver_climate_frame(spark, root))
+    return sel.in_season_outlook(training_split(spark, root), weather, out_dir(spark, "in_season_outlook", root))
+
+
 def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
     """Future yield forecasts with bounds as wide as the errors on past harvests demand."""
     return sel.forecast_bands(train_and_score(spark, root), rolling_backtest(spark, root))
