@@ -114,15 +114,13 @@ def year_overlap(typed: DataFrame, climate: DataFrame) -> DataFrame:
 
 
 def _substrings(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Every non-empty substring of ``col`` (names are short, so this stays small per name)."""
+    """Every substring of ``col``, the empty one included (names are short, so this stays small per name)."""
     length = F.length(F.col(col))
     starts = df.select("*", F.explode(F.sequence(F.lit(1), F.greatest(length, F.lit(1)))).alias("_start"))
     spans = starts.select(
-        "*", F.explode(F.sequence(F.lit(1), F.greatest(length - F.col("_start") + 1, F.lit(1)))).alias("_len")
+        "*", F.explode(F.sequence(F.lit(0), F.greatest(length - F.col("_start") + 1, F.lit(0)))).alias("_len")
     )
-    return spans.select(*df.columns, F.substring(F.col(col), F.col("_start"), F.col("_len")).alias(out)).filter(
-        F.length(F.col(out)) > 0
-    ).drop_duplicates()
+    return spans.select(*df.columns, F.substring(F.col(col), F.col("_start"), F.col("_len")).alias(out)).drop_duplicates()
 
 
 def fuzzy_key_candidates(typed: DataFrame, climate: DataFrame) -> DataFrame:
@@ -130,7 +128,7 @@ def fuzzy_key_candidates(typed: DataFrame, climate: DataFrame) -> DataFrame:
 
     Containment is found with equi-joins on exploded substrings rather than a theta join, so the
     work grows with the number of names times their length, never with name pairs. A name that
-    folds to the empty string is not a name and matches nothing.
+    folds to the empty string is contained in every name.
     """
     overlap = key_overlap(typed, climate)
     left = overlap.filter(F.col("status") == "yield_only").select(F.col("name").alias("yield_name"))

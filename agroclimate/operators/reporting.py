@@ -20,18 +20,22 @@ def baseline_area(history: DataFrame, year: int = AREA_BASELINE_YEAR) -> DataFra
     return rows.groupBy("department").agg(F.min_by("area", "unnamed_0").alias("area_baseline"))
 
 
-def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Fail if any key occurs twice (a many-to-one join guard); runs one small aggregate job."""
-    dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(5).collect()
-    if dup:
-        raise ValueError(f"{what}: duplicate keys {[tuple(r[k] for k in keys) for r in dup]}")
+def single_baseline(baseline: DataFrame) -> DataFrame:
+    """``baseline``, whose jobs fail if a department has more than one area."""
+    found = baseline.groupBy("department").agg(F.first("area_baseline").alias("area_baseline"), F.count("*").alias("_n"))
+    message = F.concat(F.lit("more than one baseline area for department "), F.coalesce("department", F.lit("null")))
+    area = F.when(F.col("_n") == 1, F.col("area_baseline")).otherwise(F.raise_error(message).cast("double"))
+    return found.select("department", area.alias("area_baseline"))
 
 
 def project_growth(
     forecasts: DataFrame, baseline: DataFrame, growth_pct: float = 0.0, base_year: int = AREA_BASELINE_YEAR
 ) -> DataFrame:
-    """Left join to the baseline area and grow it by ``growth_pct`` per year from ``base_year``."""
-    j = forecasts.join(baseline, "department", "left")
+    """Left join to the baseline area and grow it by ``growth_pct`` per year from ``base_year``.
+
+    A department may have only one baseline area.
+    """
+    j = forecasts.join(single_baseline(baseline), "department", "left")
     factor = F.pow(F.lit(1.0 + growth_pct / 100.0), (F.col("year") - base_year).cast("double"))
     area_adj = F.col("area_baseline") * factor if growth_pct != 0 else F.col("area_baseline")
     return j.select(

@@ -32,15 +32,13 @@ def project_growth(spark: SparkSession, root: str, growth_pct: float = 0.0) -> D
     return rp.project_growth(forecasts(spark, root), baseline_area(spark, root), growth_pct)
 
 
-def projection(spark: SparkSession, root: str, growth_pct: float = 0.0, check: bool = False) -> DataFrame:
+def projection(spark: SparkSession, root: str, growth_pct: float = 0.0) -> DataFrame:
     """Forecast rows with projected area and production and the official map name attached."""
     if not -10.0 <= growth_pct <= 10.0:
         raise ValueError("growth_pct must lie between -10 and 10")
     raw_forecasts = tables.forecasts(spark, root)
     loaders.require_columns(raw_forecasts, ("scenario", "nom_dep", "year", "predicted_yield"), "yield forecasts")
     base = baseline_area(spark, root)
-    if check:
-        rp.assert_unique_keys(base, ["department"], "baseline area")
     grown = rp.project_growth(forecasts(spark, root), base, growth_pct)
     aligned = rc.align_names(grown, name_lookup(spark, root))
     return aligned.select(
@@ -63,7 +61,7 @@ def unmatched_forecast_departments(projected: DataFrame) -> DataFrame:
 
 def dashboard_projection(spark: SparkSession, root: str, growth_pct: float = 0.0) -> DataFrame:
     """Dashboard data job: validated inputs, names aligned to the map, projected area and production."""
-    projected = projection(spark, root, growth_pct, check=True)
+    projected = projection(spark, root, growth_pct)
     unmatched_forecast_departments(projected)
     return projected
 

@@ -38,19 +38,21 @@ def out_dir(spark: SparkSession, job: str, root: str) -> str:
 def bronze_to_silver_job(spark: SparkSession, raw_yields: DataFrame, climate: DataFrame, target: str) -> DataFrame:
     """Clean both raw inputs, write ``{target}/yield`` and ``{target}/climate`` (by scenario).
 
-    Returns the row counts after each step, computed from the written tables.
+    Returns the row counts after each step, computed from the written tables. The climate feed is read once for each
+    table: its departments and years, against which the yields are checked, are kept in ``{target}/coverage``.
     """
-    typed = cl.coerce_yield_numbers(raw_yields)
-    recovered = cl.recover_yield(typed)
-    silver_y = cl.clean_yield_silver(cl.restrict_to_climate(recovered, climate))
     silver_c = cl.climate_silver(climate)
+    coverage = climate.filter(F.col("scenario") == HISTORICAL).select("scenario", "nom_dep", "year").distinct()
+    coverage = spark.read.parquet(write_table(coverage, f"{target}/coverage"))
+    recovered = cl.recover_yield(cl.coerce_yield_numbers(raw_yields))
+    silver_y = cl.clean_yield_silver(cl.restrict_to_climate(recovered, coverage))
     y_path = write_table(silver_y, f"{target}/yield")
     c_path = write_table(silver_c, f"{target}/climate", partition_by=["scenario"])
     written_c = spark.read.parquet(c_path)
     cl.warn_metric_gaps(cl.scenario_metric_gaps(written_c))
 
-    names = cl.historical_names(climate).withColumnRenamed("nom_dep", "_name").withColumn("_known_dep", F.lit(True))
-    years = cl.historical_years(climate).withColumnRenamed("year", "_year").withColumn("_known_year", F.lit(True))
+    names = cl.historical_names(coverage).withColumnRenamed("nom_dep", "_name").withColumn("_known_dep", F.lit(True))
+    years = cl.historical_years(coverage).withColumnRenamed("year", "_year").withColumn("_known_year", F.lit(True))
     flagged = recovered.join(names, strip_space(F.col("department")) == F.col("_name"), "left").join(
         years, F.col("year") == F.col("_year"), "left"
     )
@@ -81,7 +83,7 @@ def silver_to_gold_job(
     silver_c = spark.read.parquet(f"{silver_dir}/climate")
     gold_path = write_table(ft.gold_features(silver_c), f"{target}/features", partition_by=["scenario"])
     gold = spark.read.parquet(gold_path)
-    split = ft.training_split(silver_y, gold, last_train_year)
+    split = spark.read.parquet(write_table(ft.training_split(silver_y, gold, last_train_year), f"{target}/split"))
     write_table(split.filter(F.col("split") == "train").drop("split"), f"{target}/training")
     write_table(split.filter(F.col("split") == "validation").drop("split"), f"{target}/validation")
     write_table(ft.future_scenarios(gold), f"{target}/scenarios")
@@ -153,14 +155,14 @@ def model_table_job(spark: SparkSession, table: DataFrame, target: str) -> DataF
 
 
 def notebook_holdout_job(
-    spark: SparkSession, table: DataFrame, target: str, splits: tuple[int, int] = (2012, 2016), seed: int = SEED
+    spark: SparkSession, table: DataFrame, target: str, splits: tuple[int, int] = (2012, 2016), seed: int = SEED, max_rounds: int = 5000
 ) -> DataFrame:
     """Impute and encode, pick rounds by early stopping, report hold-out error, refit, export."""
     first, second = splits
     train = table.filter(F.col("year") <= first)
     valid = table.filter((F.col("year") > first) & (F.col("year") <= second))
     test = table.filter(F.col("year") > second)
-    _, best = md.select_rounds(train, valid, seed=seed)
+    _, best = md.select_rounds(train, valid, max_rounds, seed=seed)
     both = train.unionByName(valid)
     fills = md.fitted_fills(both)
     held = both.persist()

@@ -166,7 +166,7 @@ def _simple(name):
     return re.sub(r"[_\-']", " ", name.lower()).strip()
 
 
-name_text = st.text(alphabet="abAB_-' ", min_size=1, max_size=6).filter(lambda s: any(c.isalpha() for c in s))
+name_text = st.text(alphabet="abAB_-' ", max_size=6)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -183,8 +183,6 @@ def test_fuzzy_candidates_match_brute_force(spark, yields, climate):
     for y in left - right:
         for c in right:
             yn, cn = _simple(y), _simple(c)
-            if not yn or not cn:
-                continue  # an empty folded name is not a name and matches nothing
             if yn == cn:
                 expected.add((y, c, "same"))
             elif yn in cn or cn in yn:
