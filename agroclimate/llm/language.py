@@ -1,9 +1,10 @@
 """Scores documents by how much more a target language model expects them than a background model.
 
-Both models count single words and pairs of neighbouring words over one vocabulary, which is that of the
+Both models predict every word from the one before it, over one vocabulary: the words and word pairs of the
 whole corpus. Documents are handled in blocks: each block sends its distinct n-grams once, to the part of
 the hash space they belong to, and gets their counts over all blocks back. No table of
-all n-grams is ever in one place, and an n-gram that most documents hold costs one entry per block.
+all n-grams is ever in one place, and an n-gram that most documents hold costs one entry per block. A block
+writes to a part only if it has n-grams there, so that it never sends more rows than it has distinct n-grams.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
 
 
 class Block:
-    """The distinct ``grams`` of some texts, and for every text which of them it holds how often."""
+    """The distinct ``grams`` of some texts, and for every text which of them it holds how often.
+
+    ``words`` and ``pairs`` lead from each word, and from each word but a text's first, to the entry of that text for
+    the word and for the pair that ends there. ``second`` are the places in ``words`` where these pairs end.
+    """
 
     def __init__(self, texts: list[str]):
         split = [text.encode().lower().split() for text in texts]
@@ -40,8 +45,10 @@ class Block:
         pairs = mix(mix(words[:-1]) + words[1:])[inside]
         self.grams, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
         held = np.concatenate([owner, owner[1:][inside]]) * len(self.grams) + place
-        held, self.times = np.unique(held, return_counts=True)
+        held, entry, self.times = np.unique(held, return_inverse=True, return_counts=True)
         self.text, self.gram = np.divmod(held, max(1, len(self.grams)))
+        self.words, self.pairs = np.split(entry, [len(words)])
+        self.second = np.flatnonzero(inside) + 1
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """How often the texts hold each n-gram; ``chosen`` says which texts count."""
@@ -86,19 +93,25 @@ def gram_counts(blocks: DataFrame, n_parts: int) -> DataFrame:
     return sent.groupBy("part").applyInArrow(add_up, counts)
 
 
-def mean_differences(
-    own: Block, chosen: np.ndarray, background: np.ndarray, target: np.ndarray, share: float, weight: float
+def mean_losses(
+    own: Block, learned: np.ndarray, counts: np.ndarray, everywhere: np.ndarray, n: int, n_everywhere: int, weight: float
 ) -> np.ndarray:
-    """Per text, the mean over its n-grams of how much smaller the target model's loss is.
+    """Per text, the mean loss per word (in nats) of a model that learned ``counts`` from ``n`` words.
 
-    A text's own n-grams are taken out of both models first, so that a target document is not favoured for
-    having been learned. Every n-gram gets ``weight`` extra occurrences, of which the target has its ``share``.
+    A word's loss is the mean of two: without context, and given the word before it; a text's first word has
+    the former only. Every n-gram found ``everywhere`` counts ``weight`` times more, in proportion to the
+    model's size, so that models of different size are equally sure of what they have rarely seen. A text is
+    scored as if the model had not ``learned`` from it.
     """
-    others = background[own.gram] - own.times
-    target_others = target[own.gram] - own.times * chosen[own.text]
-    difference = np.log((target_others + weight * share) / (share * (others + weight)))
-    n = len(own.n_words)
-    return np.bincount(own.text, own.times * difference, n) / np.maximum(1, np.bincount(own.text, own.times, n))
+    extra = weight * n / n_everywhere
+    others = counts[own.gram] - own.times * learned[own.text] + extra
+    owner = own.text[own.words]
+    # no word has more distinct successors than occurrences, and no corpus more distinct words than words
+    losses = np.log((n - own.n_words * learned)[owner] + extra * n_everywhere) - np.log(others[own.words])
+    before = own.words[own.second - 1]
+    follows = np.log(others[before] - extra + extra * everywhere[own.gram][before]) - np.log(others[own.pairs])
+    losses[own.second] = (losses[own.second] + follows) / 2
+    return np.bincount(owner, losses, len(own.n_words)) / np.maximum(1, own.n_words)
 
 
 def score_by_domain(
@@ -110,12 +123,13 @@ def score_by_domain(
     weight: float = 1.0,
     block_bytes: int = 8_000_000,
 ) -> DataFrame:
-    """Per document id, ``n_tokens`` (words) and ``score``: the mean difference of loss per word and word pair.
+    """Per document id ``n_tokens`` (words), ``target_loss``, ``background_loss`` and ``score``, the latter less the former.
 
     The target model learns from the documents named in ``target_ids``, the background model from
-    all of them. A higher score means closer to the target. Words are separated by ASCII white space and A-Z
-    are lower-cased. Null and empty texts have no tokens and score 0, as does everything if there
-    are no target documents. Repeated rows count and score each.
+    all of them; losses are means per word, see :func:`mean_losses`. A higher score means closer to the target;
+    equal texts that are both targets, or both not, score alike. Words are separated by ASCII white space and A-Z
+    are lower-cased. Null and empty texts have no tokens, no loss and score 0. Without words in target
+    documents, both models are the background model. Repeated rows count and score each. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ids = target_ids.select(F.col(id_col).cast(texts.schema["doc"].dataType).alias("doc")).dropna().distinct()
@@ -127,7 +141,7 @@ def score_by_domain(
         .agg(F.sum("n"), F.sum(F.col("n") * F.col("chosen")), F.sum("bytes"))
         .first()
     )
-    share, n_blocks = (n_target or 0) / (n or 1), (n_bytes or 0) // block_bytes + 1
+    n_blocks = (n_bytes or 0) // block_bytes + 1
 
     # the target's ids go to the blocks of their documents, so that no text is moved for them
     rows = texts.withColumn("is_target_id", F.lit(False)).unionByName(
@@ -136,17 +150,23 @@ def score_by_domain(
     block = F.pmod(F.xxhash64(F.coalesce(F.col("doc").cast("string"), "text")), F.lit(n_blocks))
     blocks = rows.withColumn("block", block).repartition("block")
 
+    measures = ["n_tokens", "target_loss", "background_loss", "score"]
+
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
         found, chosen, own = read_block(rows)
-        scores = np.zeros(len(chosen))
-        if share and len(own.grams):
+        losses = [np.zeros(len(chosen))] * 2
+        if len(own.grams):
             counts = counts.sort_by("part")
             background, target = (
                 np.concatenate([unpack(data) for data in counts[name].to_pylist()]) for name in ("background", "target")
             )
-            scores = mean_differences(own, chosen, background, target, share, weight)
-        return pa.Table.from_arrays([found["doc"], pa.array(own.n_words), pa.array(scores)], [id_col, "n_tokens", "score"])
+            models = [(np.ones(len(chosen), bool), background, n)]
+            models.insert(0, (chosen, target, n_target) if n_target else models[0])
+            losses = [mean_losses(own, learned, counts, background, size, n, weight) for learned, counts, size in models]
+        columns = [own.n_words, *losses, losses[1] - losses[0]]
+        return pa.Table.from_arrays([found["doc"], *map(pa.array, columns)], [id_col, *measures])
 
     kind = texts.schema["doc"].dataType.simpleString()
     counted = gram_counts(blocks, n_blocks).groupBy("block")
-    return blocks.groupBy("block").cogroup(counted).applyInArrow(score, f"`{id_col}` {kind}, n_tokens long, score double")
+    schema = f"`{id_col}` {kind}, n_tokens long, target_loss double, background_loss double, score double"
+    return blocks.groupBy("block").cogroup(counted).applyInArrow(score, schema)

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, odd rows included."""
 
+import math
 import os
 import random
 from collections import Counter
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -283,6 +285,45 @@ def test_domain_scores_tell_phrases_apart(spark):
     assert split == pytest.approx(whole)
 
 
+def test_language_losses_equal_plain_counting(spark, texts):
+    """Every loss again, from counts over all texts but the scored one."""
+    rows = [(i, text) for i, (_, text) in enumerate(texts) if not text or len(text) < 5000] + [(1000, None), (1001, "Solo")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("not read"))
+    found = language.score_by_domain(table, table.where("doc_id % 3 = 0"), block_bytes=20_000).collect()
+    words = {i: (text or "").encode().lower().split() for i, text in rows}
+    assert len(found) == len(rows)
+
+    def loss(doc: int, learned: set[int]) -> float:
+        n_all, n = sum(map(len, words.values())), sum(len(words[i]) for i in learned)
+        extra, own = n / n_all, words[doc] if doc in learned else []
+        everywhere, counts = singles_and_pairs(words.values()), singles_and_pairs(words[i] for i in learned - {doc})
+        total = 0.0
+        for at, word in enumerate(words[doc]):
+            alone = -math.log((counts[word] + extra) / (n - len(own) + extra * n_all))
+            before = words[doc][at - 1] if at else None
+            if at:
+                given = (counts[before, word] + extra) / (counts[before] + extra * everywhere[before])
+                alone = (alone - math.log(given)) / 2
+            total += alone
+        return total / max(1, len(words[doc]))
+
+    targets = {i for i in words if i % 3 == 0}
+    for row in found:
+        if row.doc_id % 4 == 0 or row.doc_id > 80:
+            target, background = loss(row.doc_id, targets), loss(row.doc_id, set(words))
+            assert (row.target_loss, row.background_loss) == pytest.approx((target, background))
+            assert row.score == pytest.approx(background - target)
+            assert row.n_tokens == len(words[row.doc_id])
+
+
+def singles_and_pairs(texts) -> Counter:
+    counts = Counter()
+    for words in texts:
+        counts.update(words)
+        counts.update(zip(words, words[1:]))
+    return counts
+
+
 def test_license_notices_are_found_where_they_stand(spark, docs, nothing):
     name, notice = licenses.NOTICES[0]
     text = "Some words before. " + notice + " And some after."
