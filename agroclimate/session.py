@@ -54,7 +54,7 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for the tables written by the named jobs.
 
     ``spark.agroclimate.output.dir`` if set, else a folder beside ``spark.checkpoint.dir``, else
-    under the session's warehouse folder.
+    under the session's warehouse folder. A cluster whose warehouse is a local folder needs one of the settings.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
@@ -62,7 +62,10 @@ def output_root(spark: SparkSession) -> str:
     shared = checkpoint_dir(spark)
     if shared:
         return shared.rstrip("/") + "/agroclimate-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/agroclimate-output"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder that all executors share")
+    return warehouse.rstrip("/") + "/agroclimate-output"
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

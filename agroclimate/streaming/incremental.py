@@ -114,20 +114,13 @@ def read_touched(spark: SparkSession, path: str, parts: DataFrame, schema=None)
     return _touched_filter(reader.parquet(path), parts)
 
 
-FILES_PER_PARTITION_CONF = "spark.agroclimate.filesPerPartition"
-
-
-def clustered_for_write(spark: SparkSession, df: DataFrame) -> DataFrame:
+def clustered_for_write(df: DataFrame) -> DataFrame:
     """Group rows by (scenario, year) so that each partition folder gets few files.
 
-    Each partition value is split into ``spark.agroclimate.filesPerPartition`` hash buckets of
-    the department (1 by default); raise it when one scenario-year holds many gigabytes.
+    Adaptive execution splits a scenario-year that exceeds ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    over several tasks, each of which writes its own file.
     """
-    buckets = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
-    if buckets <= 1:
-        return df.repartition(*PARTITIONS)
-    salt = F.pmod(F.hash("nom_dep"), F.lit(buckets))
-    return df.repartition(*PARTITIONS, salt)
+    return df.hint("rebalance", *map(F.col, PARTITIONS))
 
 
 def replace_rows(
@@ -148,12 +141,12 @@ def replace_rows(
     existing = read_touched(spark, path, parts, new_rows.schema)
     if existing is None:
         # first write: nothing is read back from the target, so no lineage needs cutting
-        clustered_for_write(spark, new_rows).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+        clustered_for_write(new_rows).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
         return
     kept = existing.select(*columns).join(replace_keys.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(new_rows)
     ensure_checkpoint_dir(spark)
-    merged = clustered_for_write(spark, merged.checkpoint(eager=True))
+    merged = clustered_for_write(merged.checkpoint(eager=True))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
