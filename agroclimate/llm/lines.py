@@ -2,7 +2,7 @@
 
 Line hashes are range-partitioned together with their document and sorted by position, so that a
 line found in a third of all documents still spreads over many tasks. What comes back per document
-is the ascending list of lines to drop, between which whole runs are kept; texts are only touched when it is applied.
+is a run-length compressed bitmap of its lines; texts are only touched when it is applied.
 """
 
 from __future__ import annotations
@@ -33,6 +33,13 @@ def line_occurrences(docs: DataFrame, id_col: str, text_col: str, min_chars: int
     return ordered.groupBy(*by).agg(F.array_sort(F.collect_set("position")).alias("positions"))
 
 
+def as_runs(positions: Column) -> Column:
+    """Ascending ``positions`` as maximal runs of neighbours: an array of (``first``, ``last``)."""
+    opens = lambda x, i: F.coalesce(F.get(positions, i - 1) < x - 1, F.lit(True))
+    closes = lambda x, i: F.coalesce(F.get(positions, i + 1) > x + 1, F.lit(True))
+    return F.arrays_zip(F.filter(positions, opens).alias("first"), F.filter(positions, closes).alias("last"))
+
+
 def keep_bitmaps(
     docs: DataFrame,
     *,
@@ -42,9 +49,9 @@ def keep_bitmaps(
     min_chars: int = 1,
     keep_first: bool = False,
 ) -> DataFrame:
-    """What the documents that lose a line are to drop: ``doc``, ``text_key``, ``dropped`` line positions.
+    """Which lines the documents that lose some keep: ``doc``, ``text_key`` and ``dropped``, see :func:`as_runs`.
 
-    ``dropped`` is ascending; every line between two of its positions stays. A line goes if its key
+    Every line outside the runs of ``dropped`` stays. A line goes if its key
     has at least ``min_chars`` characters and occurs in ``min_docs`` documents or more. With
     ``keep_first`` its first occurrence, by document and position, stays. Repeated rows (same id
     and text) count as one document; rows with equal ids and different texts as several.
@@ -64,14 +71,15 @@ def keep_bitmaps(
         .select("doc", "text_key", dropped.alias("positions"))
         .where(F.size("positions") > 0)
         .groupBy("doc", "text_key")
-        .agg(F.array_sort(F.flatten(F.collect_list("positions"))).alias("dropped"))
+        .agg(F.array_sort(F.flatten(F.collect_list("positions"))).alias("positions"))
+        .select("doc", "text_key", as_runs(F.col("positions")).alias("dropped"))
     )
 
 
 def apply_bitmap(lines: Column, dropped: Column) -> Column:
-    """The lines outside the ``dropped`` positions, taken run by run."""
-    before = F.concat(F.array(F.lit(-1)), dropped)
-    after = F.concat(dropped, F.array(F.size(lines)))
+    """The lines outside the ``dropped`` runs, taken run by run."""
+    before = F.concat(F.array(F.lit(-1)), dropped["last"])
+    after = F.concat(dropped["first"], F.array(F.size(lines)))
     runs = F.arrays_zip(before.alias("before"), after.alias("after"))
     kept = F.transform(runs, lambda r: F.slice(lines, r["before"] + 2, r["after"] - r["before"] - 1))
     return F.flatten(kept)
@@ -88,9 +96,10 @@ def drop_common_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
         F.concat_ws("\n", apply_bitmap(lines, F.col("dropped")))
     )
+    n_dropped = F.aggregate("dropped", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
     return all_docs.join(maps, same_document(all_docs, maps), "left").select(
         "row",
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(n_dropped, F.lit(0)).cast("long").alias("n_dropped"),
         kept.alias("kept_text"),
     )

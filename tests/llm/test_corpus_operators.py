@@ -67,6 +67,12 @@ def test_first_occurrence_of_a_line_may_stay(spark):
     assert dict(found) == {1: "a\nb", 2: "c"}
 
 
+def test_neighbouring_dropped_lines_are_one_run(spark):
+    rows = [(1, "x\na\nb\ny\nc"), (2, "a\nb\nc"), (3, "z")]
+    maps = lines.keep_bitmaps(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=2).collect()
+    assert {row.doc: [tuple(run) for run in row.dropped] for row in maps} == {1: [(1, 2), (4, 4)], 2: [(0, 2)]}
+
+
 def test_repeated_passages_match_brute_force(docs, nothing, texts):
     length, found = 200, Counter()
     own = [(text or "").encode() for _, text in texts]
@@ -343,6 +349,49 @@ def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
     assert sorted(row.doc_id for row in packed) == [0, *range(12, 20)]
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark, tmp_path_factory):
+    """A folder without labels, and odd documents: repeated rows, no text, no words, no id, very long, clashing columns."""
+    rng = random.Random(8)
+    first, second, long = prose(rng, 120), prose(rng, 120), prose(rng, 60_000, 5000)
+    rows = [(1, first), (1, first), (2, None), (3, ""), (4, long), (5, first), (6, " \n\t"), (None, second)]
+    folder = str(tmp_path_factory.mktemp("odd"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.createDataFrame([(*row, "x", 7, None) for row in rows], "doc_id long, text string, doc string, n long, `row` int")
+    return folder, docs
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("quality_rules", [1, 1, 4, 5, None]),
+        ("line_dedup", [1, 1, 2, 3, 4, 5, 6, None]),
+        ("near_copies", [1, 4, None]),
+        ("repeated_passages", [1, 1, 2, 3, 4, 5, 6, None]),
+    ],
+)
+def test_pipeline_stages_take_odd_documents(spark, odd_docs, stage, kept):
+    folder, docs = odd_docs
+    run = dict(corpus_pipeline.STAGES)[stage]
+    found = run(spark, docs, folder)
+    assert found.columns == docs.columns
+    rows = found.collect()
+    assert sorted((row.doc_id for row in rows), key=lambda i: (i is None, i)) == kept
+    assert {(row.doc, row.n, row["row"]) for row in rows} == {("x", 7, None)}
+    long = docs.where("doc_id = 4").first().text
+    assert [row.text for row in rows if row.doc_id == 4] == [long]
+    assert run(spark, docs.limit(0), folder).count() == 0
+
+
+def test_packing_stage_takes_odd_documents(spark, odd_docs):
+    folder, docs = odd_docs
+    pack = dict(corpus_pipeline.STAGES)["packing"]
+    pieces = pack(spark, docs, folder).collect()
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in docs.collect())
+    assert all(row.length == 1 for row in pieces if row.doc_id in (2, 3))
+    assert pack(spark, docs.limit(0), folder).count() == 0
+
+
 @pytest.mark.parametrize(
     "text, name",
     [
