@@ -165,8 +165,8 @@ def classify_documents(
     """Per document id, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on).
 
     Trained on at most ``max_labelled`` documents that are labelled and not held out, chosen by a
-    hash of their id; without any, every score is 0.5. Only the text enters a score. Null ids count
-    as held out.
+    hash of their id; without any, every score is 0.5. Only the text enters a score, so that equal texts
+    score alike; repeated rows are scored one by one. Null ids count as held out.
     """
     marked = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col(id_col))).select(id_col, "quality")
     chosen = marked.orderBy(F.xxhash64(id_col), id_col, "quality").limit(max_labelled)
