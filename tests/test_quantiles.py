@@ -22,6 +22,15 @@ def test_quantiles_equal_numpy(spark, n):
         assert np.allclose(found[name], np.quantile(own, shares))
 
 
+def test_buckets_are_settled_once(spark):
+    """Every reader of the buckets gets the same ones, though a sketch of the same rows may differ from run to run."""
+    n, shares = 300_001, [0.25, 0.5, 0.75]
+    df = spark.range(n).select(F.pmod(F.col("id") * 7919, F.lit(n)).cast("double").alias("v")).repartition(40)
+    found = quantiles(df, ["v"], shares)
+    assert "percentile_approx" not in found._jdf.queryExecution().toString()
+    assert found.first().quantiles == [share * (n - 1) for share in shares]
+
+
 def test_covering_value(spark):
     errors = spark.createDataFrame([(float(v),) for v in (5, 1, 4, 2, 3)], "e double")
     assert [covering_value(errors, "e", share).first()[0] for share in (0.8, 0.81, 1.0, 0.0)] == [4, 5, 5, 1]
