@@ -123,6 +123,11 @@ def clustered_for_write(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *map(F.col, PARTITIONS))
 
 
+def overwrite_partitions(df: DataFrame, path: str) -> None:
+    """Replace the (scenario, year) partitions that ``df`` has rows of; all others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
+
+
 def replace_rows(
     spark: SparkSession,
     path: str,
@@ -146,13 +151,7 @@ def replace_rows(
     kept = existing.select(*columns).join(replace_keys.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(new_rows)
     ensure_checkpoint_dir(spark)
-    merged = clustered_for_write(merged.checkpoint(eager=True))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
+    overwrite_partitions(clustered_for_write(merged.checkpoint(eager=True)), path)
 
 
 SILVER_STATE_COLUMNS = SILVER_COLUMNS + STATE_COLUMNS
@@ -176,15 +175,15 @@ def merge_delivery(spark: SparkSession, path: str, delivery: DataFrame) -> DataF
     Existing sums and counts of the keys in the delivery are added to the delivery's own, so
     the merged table equals cleaning all deliveries together.
     """
-    delta = partial_sums(delivery).checkpoint(eager=True)
-    existing = read_touched(spark, path, delta.select(*PARTITIONS).distinct(), finalize(delta).select(*SILVER_STATE_COLUMNS).schema)
-    if existing is None:
-        combined = delta
-    else:
-        before = existing.join(delta.select(*SILVER_KEYS), list(SILVER_KEYS), "left_semi").select(*SILVER_KEYS, *STATE_COLUMNS)
-        combined = add_partials(before, delta)
-    upsert_silver(spark, path, finalize(combined))
-    return delta.select(*YEAR_KEYS).distinct()
+    ensure_checkpoint_dir(spark)
+    touched = usable_readings(delivery).select(*YEAR_KEYS).distinct().checkpoint(eager=True)
+    merged = partial_sums(delivery)
+    existing = read_touched(spark, path, touched, finalize(merged).select(*SILVER_STATE_COLUMNS).schema)
+    if existing is not None:
+        merged = add_partials(existing, merged).checkpoint(eager=True)
+    # the means follow from the sums and counts, so only these are shuffled
+    overwrite_partitions(finalize(clustered_for_write(merged)).select(*SILVER_STATE_COLUMNS), path)
+    return touched
 
 
 def _shift(keys: DataFrame, years: int) -> DataFrame:

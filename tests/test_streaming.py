@@ -8,7 +8,7 @@ from agroclimate.operators import cleaning as cl
 from agroclimate.operators import features as ft
 from agroclimate.operators import quality as q
 from agroclimate.sources import tables
-from agroclimate.streaming import deliveries
+from agroclimate.streaming import deliveries, incremental
 from agroclimate.streaming import jobs as sj
 
 
@@ -83,3 +83,29 @@ def test_delivery_merge_averages_across_deliveries(spark, tmp_path):
     assert got[t]["precip"] == 0.0  # mean of -3 and 1 is -1, clipped after averaging
     assert got[t + dt.timedelta(days=1)]["temp_mean"] == 280.0
     assert os.path.isdir(path)
+
+
+def test_delivery_merge_shuffles_the_table_once(spark, tmp_path):
+    """A merge moves the delivery, the table and the result once each, however many steps read them."""
+
+    def shuffled() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(f.length() for f in map(files.apply, range(files.size())) if f.getName().startswith("shuffle_"))
+
+    # invented readings, one a day
+    days = spark.range(60_000).selectExpr(
+        "'historical' AS scenario", "concat('d', id % 20) AS nom_dep", "'01' AS code_dep",
+        "CAST(timestamp_seconds(86400 * (id DIV 20)) AS timestamp_ntz) AS time", "rand(1) AS value", "'precipitation' AS metric",
+    ).selectExpr("*", "year(time) AS year").persist()
+    threshold = "spark.sql.autoBroadcastJoinThreshold"  # tables of real size are not broadcast
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    start = shuffled()
+    incremental.partial_sums(days).write.parquet(str(tmp_path / "sums"))
+    one = shuffled() - start
+    deliveries.merge_silver(spark, str(tmp_path / "silver"), days)
+    start = shuffled()
+    deliveries.merge_silver(spark, str(tmp_path / "silver"), days)
+    spark.conf.set(threshold, usual)
+    assert shuffled() - start < 4 * one
+    assert deliveries.read_silver(spark, str(tmp_path / "silver")).count() == 60_000
