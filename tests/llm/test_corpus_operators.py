@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from agroclimate.llm import classifier, jaccard, language, licenses, lines, packing, passages, pieces, rules, topk
+from agroclimate.llm import classifier, common, jaccard, language, licenses, lines, packing, passages, pieces, rules, topk
 from agroclimate.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, doc string, text_key string, n long, `from` long"
@@ -410,3 +411,19 @@ def test_similar_licenses_are_told_apart(text, name):
 def test_extra_words_lower_the_coverage():
     (match, *_), = licenses.Scanner([("CC-BY-4.0", "Licensed under CC BY 4.0.")], 0.8).scan("Licensed under CC BY-XY 4.0.")
     assert match.coverage == 6 / 7
+
+
+def test_shared_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = (files.apply(k).getName() for k in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    counts = spark.range(100_000).groupBy(F.xxhash64("id").alias("h")).count()
+    before, setting = shuffled(), spark.conf.get(common.CLEAN_SHUFFLES, None)
+    table = common.shared_table(counts, "counts")
+    deadline = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left and spark.conf.get(common.CLEAN_SHUFFLES, None) == setting
+    assert table.count() == 100_000
