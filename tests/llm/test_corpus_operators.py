@@ -198,6 +198,33 @@ def test_split_words_have_the_ids_of_the_tokenizer():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [word.ids for word in expected]
 
 
+def test_latin_characters_have_the_ids_of_the_tokenizer():
+    text = tokenizer_file("word_bpe_49k.json").read_text()
+    latin = [char for char in map(chr, range(0x2060)) if packing.LATIN.fullmatch(char)]
+    words = [word for char in latin for word in (char, f"a{char}B", f"1{char}'s")]
+    expected = Tokenizer.from_str(text).encode_batch(words, add_special_tokens=False)
+    found = packing.WordTokenizer(text)([word.encode() for word in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [word.ids for word in expected]
+
+
+def test_frequent_words_stay_known_when_many_rare_ones_come():
+    encoded = Counter()
+
+    def encode(words: list[str]) -> list[int]:
+        encoded.update(words)
+        return [len(word) for word in words]
+
+    codes = common.WordCodes(encode, limit=100)
+    for k in range(500):
+        assert codes(["the", "a", "the", f"rare{k}"]) == [3, 1, 3, len(f"rare{k}")]
+    assert encoded["the"] == encoded["a"] == 1 and len(codes.known) <= 100
+
+
+def test_tokenizers_are_kept_for_later_tasks():
+    text = tokenizer_file("word_bpe_49k.json").read_text()
+    assert packing.word_codes(text) is packing.word_codes(text)
+
+
 def test_pieces_decode_to_the_text(docs, nothing, texts):
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
     rows = pieces.encode_documents(docs, model).collect()
