@@ -221,8 +221,16 @@ def test_frequent_words_stay_known_when_many_rare_ones_come():
 
 
 def test_tokenizers_are_kept_for_later_tasks():
-    text = tokenizer_file("word_bpe_49k.json").read_text()
-    assert packing.word_codes(text) is packing.word_codes(text)
+    text, model = tokenizer_file("word_bpe_49k.json").read_text(), tokenizer_file("piece_bpe_32k.model").read_bytes()
+    assert packing.word_codes(text) is packing.word_codes(text) and pieces.codec(model) is pieces.codec(model)
+
+
+def test_words_have_the_same_pieces_together_and_alone(texts):
+    codec = pieces.Codec(tokenizer_file("piece_bpe_32k.model").read_bytes())
+    words = sorted({f" {word}" for _, text in texts for word in (text or "").split(" ")} - {" "})[:900]
+    together = codec._encode_joined(words)
+    assert together == list(codec._encode_singly(words)) and len(together) == len(words)
+    assert codec._encode_joined([" a", "  b"]) is None and codec._encode_joined([" a\u2581b"]) is None
 
 
 def test_pieces_decode_to_the_text(docs, nothing, texts):
