@@ -162,6 +162,25 @@ def test_one_document_of_each_component_stays(docs, nothing, texts):
     assert jaccard.one_per_component(nothing).count() == 0
 
 
+def test_only_likely_near_copies_have_their_shingles_written(spark, monkeypatch):
+    rng = random.Random(8)
+    frame = [prose(rng, 60) for _ in range(2)]
+    # all share a long opening, so that they meet in the index, but only the last two are near copies
+    rows = [(i, f"{frame[0]} {prose(rng, 60, 10**6)}") for i in range(30)] + [(90, " ".join(frame)), (91, " ".join(frame) + " end")]
+    written, write = {}, common.shared_table
+
+    def counted(df, name, **options):
+        table = write(df, name, **options)
+        if name in ("similar-groups", "candidate-shingles"):
+            written[name] = max(written.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "shared_table", counted)
+    found = jaccard.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), width=5, percent=80)
+    assert {row.doc: row.component_id for row in found.collect()} == {i: min(i, 90) for i, _ in rows}
+    assert written["similar-groups"] > 2 and written["candidate-shingles"] == 2
+
+
 def test_index_meets_every_pair_above_the_threshold():
     rng = np.random.default_rng(3)
     for size in (1, 5, 9, 19, 40, 150, 900):
