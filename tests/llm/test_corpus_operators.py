@@ -192,6 +192,35 @@ def test_index_meets_every_pair_above_the_threshold():
                 assert np.intersect1d(jaccard.index_entries(a, 90), jaccard.index_entries(b, 90)).size
 
 
+def test_long_texts_without_a_relation_rarely_meet_in_the_index():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 2**64, 4300, np.uint64)) for _ in range(40)]
+    entries = np.concatenate([jaccard.index_entries(own, 80) for own in sets])
+    assert len(entries) - len(np.unique(entries)) == 0
+
+
+def test_brief_sketches_tell_long_texts_apart(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, prose(rng, 5000, 10**6)) for i in range(2)], "doc long, text string")
+    a, b = jaccard.set_table(docs, 5, 80).collect()
+    differing = np.bitwise_count(np.bitwise_xor(*jaccard.of_one_length([a.brief, b.brief]))).sum()
+    assert differing > 20 * (a.n_shingles + b.n_shingles) // 180
+
+
+def test_rows_without_a_match_go_before_a_join(spark):
+    rows = spark.range(1000).select("id", common.F.xxhash64("id").alias("key"))
+    wanted = rows.where("id % 100 = 0")
+    found = {row.id for row in common.possible_rows(rows, "key", wanted).collect()}
+    assert {*range(0, 1000, 100)} <= found and len(found) < 20
+
+
+def test_a_process_keeps_only_what_its_latest_task_asked_for():
+    first = common.begun(lambda: common.kept_between_tasks(Counter, "ab"))
+    assert common.begun(lambda: common.kept_between_tasks(Counter, "ab")) is first
+    common.begun(lambda: None)
+    assert common.begun(lambda: common.kept_between_tasks(Counter, "ab")) is not first
+
+
 def test_packing_places_every_piece_once(docs, nothing, texts):
     tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
     rows = packing.pack_documents(docs, tokenizer, capacity=512).collect()
