@@ -70,3 +70,14 @@ def test_counts_do_not_depend_on_the_proposals(spark, texts):
         for start in (nothing | phrases.phrase_map(words), everything)
     )
     assert few == all_ and len(few) > 100
+
+
+def test_rare_phrases_are_not_counted_as_text(spark, texts):
+    coded = phrases.coded_texts(spark.createDataFrame(texts, "lang string, text string"), "lang", "text", 2, 10_000).cache()
+    everything = np.full((1 << MAP_BITS) // 8, 255, np.uint8)
+    all_ = {(row.lang, row.phrase): row.f for row in phrases.count_phrases(coded, 4, everything).collect()}
+    likely = phrases.frequent_map(coded, 4, everything, 20)
+    few = {(row.lang, row.phrase): row.f for row in phrases.count_phrases(coded, 4, everything, None, likely).collect()}
+    frequent = {phrase for phrase, f in all_.items() if f >= 20}
+    assert frequent <= few.keys() and few.items() <= all_.items()
+    assert len(few) < len(frequent) + 20 < len(all_) / 5
