@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -81,3 +82,10 @@ def test_rare_phrases_are_not_counted_as_text(spark, texts):
     frequent = {phrase for phrase, f in all_.items() if f >= 20}
     assert frequent <= few.keys() and few.items() <= all_.items()
     assert len(few) < len(frequent) + 20 < len(all_) / 5
+
+
+def test_phrases_of_few_texts_take_little_disk(spark, texts):
+    sent = Path(spark.sparkContext._temp_dir)
+    before = {file: file.stat().st_size for file in sent.rglob("*") if file.is_file()}
+    assert phrases.collocations(spark.createDataFrame(texts, "lang string, text string")).count()
+    assert sum(file.stat().st_size for file in sent.rglob("*") if file.is_file() and file not in before) < 2_000_000
