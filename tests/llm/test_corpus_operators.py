@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from agroclimate.llm import classifier, common, jaccard, language, licenses, lines, packing, passages, pieces, rules, topk
+from agroclimate.llm import (
+    classifier, common, components as graphs, jaccard, language, licenses, lines, packing, passages, pieces, rules, topk,
+)
 from agroclimate.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, doc string, text_key string, n long, `from` long"
@@ -181,6 +183,16 @@ def test_only_likely_near_copies_have_their_shingles_written(spark, monkeypatch)
     assert written["similar-groups"] > 2 and written["candidate-shingles"] == 2
 
 
+def test_known_components_take_one_round(spark, monkeypatch):
+    written, write = [], common.shared_table
+    monkeypatch.setattr(graphs, "shared_table", lambda df, name: written.append(name) or write(df, name))
+    found = graphs.smallest_members(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(1, 21)]
+    written.clear()
+    again = graphs.smallest_members(found.toDF("a", "b"))
+    assert sorted(again.collect()) == sorted(found.collect()) and len(written) == 2
+
+
 def test_index_meets_every_pair_above_the_threshold():
     rng = np.random.default_rng(3)
     for size in (1, 5, 9, 19, 40, 150, 900):
